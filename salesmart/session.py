@@ -1,0 +1,30 @@
+"""A Spark session set up the way the jobs expect.
+
+Library functions take the caller's session and never change its settings.
+This builder is for command-line runs and tests on one machine; on a cluster
+use the cluster's own session with adaptive execution on (the default) and a
+shared ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "salesmart") -> SparkSession:
+    """A local session: adaptive execution, UTC session zone and no web UI."""
+    parts = shuffle_partitions or cores
+    builder = (
+        SparkSession.builder.master(f"local[{cores}]")
+        .appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", str(parts))
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "8g")
+    )
+    spark = builder.getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
