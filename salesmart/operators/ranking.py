@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, half_up_ratio_pct
+from salesmart.sources.tables import materialize
 
 
 def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 64) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``measure``, highest first.
 
     Equal values share a rank and ranks have no gaps (30, 30, 10 give 1, 1, 2);
-    a null measure gets a null rank.  The rank is computed without sending all
+    a null measure gets a null rank.  ``df`` is first checkpointed to the
+    session's checkpoint folder (this runs its plan once), since the steps
+    below read it several times.  The rank is then computed without sending all
     rows to one task:
 
     1. the distinct values of ``measure`` are split into ``buckets`` value
@@ -26,12 +32,14 @@ def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 6
     The quantile edges only balance the ranges; the ranks are exact whatever
     the edges are.
     """
+    df = materialize(df)
     v = F.col("_value")
     values = df.select(F.col(measure).alias("_value")).where(v.isNotNull()).distinct()
     probs = [i / buckets for i in range(1, buckets)]
     edges = values.select(F.percentile_approx(v, probs, 10_000).alias("e")).scalar()
     # Range 0 holds the largest values: a value's range is the number of edges above it.
-    ranged = values.withColumn("_range", F.size(F.filter(edges, lambda e: e > v)))
+    above = [F.when(edges.getItem(i) > v, 1).otherwise(0) for i in range(len(probs))]
+    ranged = values.withColumn("_range", reduce(operator.add, above, F.lit(0)))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(v.desc()))
     )
@@ -49,6 +57,16 @@ def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 6
     return df.join(ranked, df[measure] == F.col("_ranked_value"), "left").drop("_ranked_value")
 
 
+def dense_rank_desc_small(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
+    """Add the dense rank of ``measure``, highest first, for a table of a few rows.
+
+    For tables whose size is bounded by a short list, such as one row per
+    product category: the window runs in a single partition.
+    """
+    w = Window.orderBy(F.col(measure).desc_nulls_last())
+    return df.withColumn(rank_col, F.when(F.col(measure).isNotNull(), F.dense_rank().over(w).cast("int")))
+
+
 def previous_value_growth(
     df: DataFrame,
     period: str,

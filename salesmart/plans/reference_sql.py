@@ -201,3 +201,13 @@ SILVER = ",".join(
 def with_silver(select: str) -> str:
     """One statement: the silver and wide-table definitions, then ``select``."""
     return f"WITH {SILVER}\n{select}"
+
+
+# Reference statements by query name.
+QUERIES: dict[str, str] = {
+    "silver_products": with_silver("SELECT * FROM silver_products"),
+    "silver_customers": with_silver("SELECT * FROM silver_customers"),
+    "silver_stores": with_silver("SELECT * FROM silver_stores"),
+    "silver_transactions": with_silver("SELECT * FROM silver_transactions"),
+    "sales_enriched": with_silver("SELECT * FROM sales_enriched"),
+}

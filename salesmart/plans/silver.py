@@ -26,6 +26,10 @@ from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
 
 SALE_KEYS = ("transaction_id", "customer_id", "store_id", "product_id")
 
+# Defaults of the numeric sale fields: a missing quantity is one unit, a
+# missing price or discount is 0.  The total is never defaulted; it is repaired.
+SALE_DEFAULTS = {"quantity": 1, "unit_price": 0.0, "discount_pct": 0.0}
+
 # Fallback for a missing age when the input has no usable mean.
 DEFAULT_AGE = 35
 

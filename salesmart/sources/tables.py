@@ -86,16 +86,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     checkpoint folder gets one in a new temporary folder; on a cluster the
     setting is required, since executors cannot share a machine-local folder.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-            )
-        base = tempfile.mkdtemp(prefix="salesmart-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = checkpoint_dir(spark) or base
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -108,3 +99,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if found:
         return found
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local-mode session without one gets a temporary one."""
+    base = checkpoint_dir(spark)
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+        )
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return checkpoint_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+
+    This runs ``df``'s plan once and cuts its lineage, so a plan that reads the
+    result several times, or recovers a lost executor, does not recompute it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
