@@ -204,10 +204,311 @@ def with_silver(select: str) -> str:
 
 
 # Reference statements by query name.
+
+_REV = "sum(total_amount)::DECIMAL(18,2)"
+_UNITS = "sum(quantity)::BIGINT"
+_ORDERS = "count(DISTINCT transaction_id)"
+_RAW_SALE = (
+    "transaction_id, transaction_ts, customer_id, store_id, product_id, quantity, unit_price, "
+    "discount_pct, total_amount, payment_method, sales_channel"
+)
+
+DAILY = f"""
+daily AS (
+    SELECT transaction_date,
+           {_ORDERS} AS total_orders,
+           count(DISTINCT customer_id) AS unique_customers,
+           {_UNITS} AS items_sold,
+           {_REV} AS daily_revenue,
+           {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS average_order_value
+    FROM silver_transactions GROUP BY transaction_date
+)"""
+
+MONTHLY = f"""
+monthly AS (
+    SELECT year_month, monthly_revenue, prev AS previous_month_revenue,
+           {half_up_pct('monthly_revenue - prev', 'prev')} AS revenue_growth_pct
+    FROM (SELECT year_month, {_REV} AS monthly_revenue,
+                 lag({_REV}) OVER (ORDER BY year_month) AS prev
+          FROM silver_transactions GROUP BY year_month)
+)"""
+
+PRODUCTS = f"""
+product_sales AS (
+    SELECT product_id, product_name, category, {_UNITS} AS units_sold, {_REV} AS total_revenue,
+           {_ORDERS} AS orders_count,
+           (dense_rank() OVER (ORDER BY {_REV} DESC))::INTEGER AS sales_rank
+    FROM sales_enriched GROUP BY product_id, product_name, category
+)"""
+
+CUSTOMERS = f"""
+customer_sales AS (
+    SELECT customer_id, customer_name, gender, age, {_ORDERS} AS orders_count, {_REV} AS total_spent,
+           {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS avg_order_value,
+           max(transaction_date) AS last_purchase_date,
+           count(DISTINCT product_id) AS unique_products_purchased
+    FROM sales_enriched GROUP BY customer_id, customer_name, gender, age
+)"""
+
+STORES = f"""
+store_sales AS (
+    SELECT store_id, store_name, store_type, region, store_city, store_state,
+           {_ORDERS} AS orders_count, {_REV} AS total_sales, {_UNITS} AS items_sold,
+           count(DISTINCT customer_id) AS customer_count,
+           {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+    FROM sales_enriched GROUP BY store_id, store_name, store_type, region, store_city, store_state
+)"""
+
+TREND = f"""
+trend AS (
+    SELECT year_month, category, {_REV} AS category_revenue, {_UNITS} AS units_sold
+    FROM sales_enriched GROUP BY year_month, category
+)"""
+
+
+def _with(ctes: list[str], select: str) -> str:
+    return with_silver(("," + ",".join(ctes) if ctes else "") + "\n" + select)
+
+
+_KEEP_REASON = f"""
+reasons AS (
+    SELECT {_RAW_SALE},
+           CASE WHEN NOT keys_ok THEN 'missing_key'
+                WHEN ts IS NULL THEN 'bad_time'
+                WHEN NOT quantity_ok THEN 'bad_quantity'
+                WHEN NOT price_ok THEN 'bad_price'
+                WHEN row_number() OVER (PARTITION BY transaction_id, keys_ok AND ts IS NOT NULL
+                                        AND quantity_ok AND price_ok ORDER BY {SALE_ORDER}) > 1 THEN 'duplicate'
+           END AS reason
+    FROM sale_rows
+)"""
+
 QUERIES: dict[str, str] = {
+    "squeeze_whitespace": f"SELECT product_id, product_name, {squeeze('product_name')} AS squeezed_name FROM products",
+    "title_case": f"SELECT customer_id, last_name, {titled('last_name')} AS titled_last_name FROM customers",
+    "upper_case": f"SELECT customer_id, state, {upped('state')} AS upper_state FROM customers",
+    "full_name": (
+        f"SELECT customer_id, concat_ws(' ', {titled('first_name')}, {titled('last_name')}) AS customer_name "
+        "FROM customers"
+    ),
+    "parse_sale_time": f"SELECT transaction_id, transaction_ts, {sale_time('transaction_ts')} AS sale_ts FROM transactions",
+    "parse_calendar_date": f"SELECT customer_id, signup_date, {day_of('signup_date')} AS signup_day FROM customers",
+    "calendar_keys": (
+        f"SELECT transaction_id, {sale_time('transaction_ts')}::DATE AS sale_date, "
+        f"strftime({sale_time('transaction_ts')}, '%Y-%m') AS year_month FROM transactions"
+    ),
+    "label_defaults": (
+        f"SELECT customer_id, coalesce({titled('gender')}, 'Unknown') AS gender, "
+        f"coalesce({titled('city')}, 'Unknown') AS city, coalesce({upped('state')}, 'NA') AS state FROM customers"
+    ),
+    "impute_mean": f"SELECT customer_id, coalesce(age, {MEAN_AGE})::INTEGER AS age FROM customers",
+    "repair_amount": (
+        f"SELECT transaction_id, quantity, unit_price, discount_pct, total_amount, "
+        f"CASE WHEN total_amount > 0 AND NOT isnan(total_amount) "
+        f"THEN try_cast(total_amount::varchar AS DECIMAL(18,2)) "
+        f"ELSE round(coalesce(quantity, 1)::DECIMAL(10,0) * {_PRICE} * (1::DECIMAL(1,0) - {_DISC}), 2)::DECIMAL(18,2) "
+        f"END AS line_total FROM transactions"
+    ),
+    "load_stamp": f"SELECT {_RAW_SALE}, TIMESTAMP '2026-01-01 00:00:00' AS ingestion_timestamp FROM transactions",
+    "dedupe_by_key": (
+        f"SELECT {_RAW_SALE} FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id "
+        f"ORDER BY {SALE_ORDER}) AS rn FROM transactions) WHERE rn = 1"
+    ),
+    "require_keys": (
+        f"SELECT {_RAW_SALE} FROM transactions WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL "
+        "AND store_id IS NOT NULL AND product_id IS NOT NULL"
+    ),
+    "valid_rows": with_silver(f"SELECT {_RAW_SALE} FROM sale_rows WHERE ts IS NOT NULL AND quantity_ok AND price_ok"),
+    "fill_defaults": (
+        "SELECT transaction_id, transaction_ts, customer_id, store_id, product_id, coalesce(quantity, 1) AS quantity, "
+        f"coalesce({finite('unit_price')}, 0.0) AS unit_price, coalesce({finite('discount_pct')}, 0.0) AS discount_pct, "
+        "total_amount, payment_method, sales_channel FROM transactions"
+    ),
     "silver_products": with_silver("SELECT * FROM silver_products"),
     "silver_customers": with_silver("SELECT * FROM silver_customers"),
     "silver_stores": with_silver("SELECT * FROM silver_stores"),
     "silver_transactions": with_silver("SELECT * FROM silver_transactions"),
     "sales_enriched": with_silver("SELECT * FROM sales_enriched"),
+    "daily_sales_summary": _with([DAILY], "SELECT * FROM daily ORDER BY transaction_date"),
+    "monthly_revenue_summary": _with([MONTHLY], "SELECT * FROM monthly ORDER BY year_month"),
+    "top_selling_products": _with([PRODUCTS], "SELECT * FROM product_sales"),
+    "customer_behavior_summary": _with([CUSTOMERS], "SELECT * FROM customer_sales"),
+    "store_sales_summary": _with([STORES], "SELECT * FROM store_sales"),
+    "report_daily_sales": _with([DAILY], "SELECT * FROM daily ORDER BY transaction_date"),
+    "report_monthly_growth": _with([MONTHLY], "SELECT * FROM monthly ORDER BY year_month"),
+    "report_top_products": _with(
+        [PRODUCTS], "SELECT * FROM product_sales ORDER BY total_revenue DESC, product_id LIMIT 10"
+    ),
+    "report_top_customers": _with(
+        [CUSTOMERS], "SELECT * FROM customer_sales ORDER BY total_spent DESC, customer_id LIMIT 10"
+    ),
+    "report_category_trend": _with(
+        [TREND], "SELECT * FROM trend ORDER BY year_month, category_revenue DESC, category ASC NULLS LAST"
+    ),
+    "report_store_performance": _with(
+        [STORES],
+        "SELECT store_id, store_name, region, orders_count, total_sales, items_sold, customer_count, "
+        "avg_order_value FROM store_sales ORDER BY total_sales DESC, store_id",
+    ),
+    "summary_preview": _with(
+        [DAILY, MONTHLY, PRODUCTS, CUSTOMERS, STORES],
+        """SELECT * FROM (
+            SELECT 'daily_sales_summary' AS summary,
+                   (row_number() OVER (ORDER BY transaction_date ASC NULLS LAST))::INTEGER AS position,
+                   strftime(transaction_date, '%Y-%m-%d') AS row_key FROM daily
+            UNION ALL
+            SELECT 'monthly_revenue_summary', (row_number() OVER (ORDER BY year_month ASC NULLS LAST))::INTEGER,
+                   year_month FROM monthly
+            UNION ALL
+            SELECT 'top_selling_products',
+                   (row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id ASC NULLS LAST))::INTEGER,
+                   product_id FROM product_sales
+            UNION ALL
+            SELECT 'customer_behavior_summary',
+                   (row_number() OVER (ORDER BY total_spent DESC NULLS LAST, customer_id ASC NULLS LAST))::INTEGER,
+                   customer_id FROM customer_sales
+            UNION ALL
+            SELECT 'store_sales_summary',
+                   (row_number() OVER (ORDER BY total_sales DESC NULLS LAST, store_id ASC NULLS LAST))::INTEGER,
+                   store_id FROM store_sales
+        ) WHERE position <= 10""",
+    ),
+    "category_sales_summary": with_silver(
+        f"""SELECT category, {_REV} AS revenue, {_UNITS} AS units_sold, {_ORDERS} AS orders_count,
+               count(DISTINCT product_id) AS product_count,
+               (dense_rank() OVER (ORDER BY {_REV} DESC))::INTEGER AS revenue_rank
+        FROM sales_enriched GROUP BY category"""
+    ),
+    "region_sales_summary": with_silver(
+        f"""SELECT region, count(DISTINCT store_id) AS store_count, {_ORDERS} AS orders_count, {_REV} AS revenue,
+               {_UNITS} AS units_sold, count(DISTINCT customer_id) AS customer_count
+        FROM sales_enriched GROUP BY region"""
+    ),
+    "payment_method_mix": with_silver(
+        f"""SELECT payment_method, orders_count, revenue, {half_up_pct('revenue', 'all_revenue')} AS revenue_share_pct
+        FROM (SELECT payment_method, {_ORDERS} AS orders_count, {_REV} AS revenue,
+                     sum({_REV}) OVER () AS all_revenue
+              FROM silver_transactions GROUP BY payment_method)"""
+    ),
+    "sales_channel_monthly": with_silver(
+        f"""SELECT year_month, sales_channel, {_ORDERS} AS orders_count, {_UNITS} AS units_sold, {_REV} AS revenue
+        FROM silver_transactions GROUP BY year_month, sales_channel"""
+    ),
+    "customer_state_sales": with_silver(
+        f"""SELECT customer_state, count(DISTINCT customer_id) AS customer_count, {_ORDERS} AS orders_count,
+               {_REV} AS revenue, {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS avg_line_value
+        FROM sales_enriched GROUP BY customer_state"""
+    ),
+    "product_margin": with_silver(
+        f"""SELECT product_id, product_name, category, revenue, cost, (revenue - cost)::DECIMAL(18,2) AS margin,
+               {half_up_pct('revenue - cost', 'revenue')} AS margin_pct
+        FROM (SELECT t.product_id, p.product_name, p.category, sum(t.total_amount)::DECIMAL(18,2) AS revenue,
+                     sum(t.quantity::DECIMAL(10,0) * p.unit_cost)::DECIMAL(18,2) AS cost
+              FROM silver_transactions t JOIN silver_products p ON t.product_id = p.product_id
+              GROUP BY t.product_id, p.product_name, p.category)"""
+    ),
+    "store_daily_sales": with_silver(
+        f"""SELECT store_id, transaction_date, {_ORDERS} AS orders_count, {_UNITS} AS units_sold, {_REV} AS revenue,
+               count(DISTINCT customer_id) AS customer_count
+        FROM silver_transactions GROUP BY store_id, transaction_date"""
+    ),
+    "store_monthly_sales": with_silver(
+        f"""SELECT store_id, year_month, {_ORDERS} AS orders_count, {_REV} AS revenue
+        FROM silver_transactions GROUP BY store_id, year_month"""
+    ),
+    "hourly_sales_profile": with_silver(
+        f"""SELECT hour(transaction_ts)::INTEGER AS hour_of_day, {_ORDERS} AS orders_count, {_UNITS} AS units_sold,
+               {_REV} AS revenue
+        FROM silver_transactions GROUP BY 1"""
+    ),
+    "weekday_sales_profile": with_silver(
+        f"""SELECT isodow(transaction_date)::INTEGER AS weekday, {_ORDERS} AS orders_count, {_REV} AS revenue,
+               {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS avg_line_value
+        FROM silver_transactions GROUP BY 1"""
+    ),
+    "daily_revenue_growth": with_silver(
+        f"""SELECT transaction_date, daily_revenue, prev AS previous_day_revenue,
+               {half_up_pct('daily_revenue - prev', 'prev')} AS growth_pct
+        FROM (SELECT transaction_date, {_REV} AS daily_revenue,
+                     lag({_REV}) OVER (ORDER BY transaction_date) AS prev
+              FROM silver_transactions GROUP BY transaction_date)"""
+    ),
+    "store_revenue_rank": _with(
+        [STORES],
+        "SELECT store_id, total_sales, (dense_rank() OVER (ORDER BY total_sales DESC))::INTEGER AS sales_rank "
+        "FROM store_sales",
+    ),
+    "signup_cohort_sales": with_silver(
+        f"""SELECT strftime(c.signup_date, '%Y-%m') AS signup_month, count(DISTINCT t.customer_id) AS customer_count,
+               count(DISTINCT t.transaction_id) AS orders_count, sum(t.total_amount)::DECIMAL(18,2) AS revenue
+        FROM silver_transactions t LEFT JOIN silver_customers c ON t.customer_id = c.customer_id
+        GROUP BY 1"""
+    ),
+    "age_band_sales": with_silver(
+        f"""SELECT gender, (floor(age / 10) * 10)::INTEGER AS age_band, count(DISTINCT customer_id) AS customer_count,
+               {_ORDERS} AS orders_count, {_REV} AS revenue
+        FROM sales_enriched GROUP BY 1, 2"""
+    ),
+    "discount_sales_summary": with_silver(
+        f"""SELECT discount_pct, count(*) AS line_count, {_UNITS} AS units_sold, {_REV} AS revenue
+        FROM silver_transactions GROUP BY discount_pct"""
+    ),
+    "unmatched_sales_audit": with_silver(
+        """SELECT 'product' AS dimension, count(*) AS unmatched_sales,
+                  coalesce(sum(total_amount), 0)::DECIMAL(18,2) AS unmatched_revenue,
+                  count(DISTINCT product_id) AS unmatched_keys
+           FROM silver_transactions t WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE p.product_id = t.product_id)
+           UNION ALL
+           SELECT 'customer', count(*), coalesce(sum(total_amount), 0)::DECIMAL(18,2), count(DISTINCT customer_id)
+           FROM silver_transactions t
+           WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.customer_id = t.customer_id)
+           UNION ALL
+           SELECT 'store', count(*), coalesce(sum(total_amount), 0)::DECIMAL(18,2), count(DISTINCT store_id)
+           FROM silver_transactions t WHERE NOT EXISTS (SELECT 1 FROM silver_stores s WHERE s.store_id = t.store_id)"""
+    ),
+    "rejected_transactions": _with(
+        [_KEEP_REASON], f"SELECT {_RAW_SALE}, reason FROM reasons WHERE reason IS NOT NULL"
+    ),
+    "cleaning_counts": with_silver(
+        """SELECT table_name, raw_rows, silver_rows, raw_rows - silver_rows AS dropped_rows FROM (
+             SELECT 'products' AS table_name, (SELECT count(*) FROM products) AS raw_rows,
+                    (SELECT count(*) FROM silver_products) AS silver_rows
+             UNION ALL SELECT 'customers', (SELECT count(*) FROM customers), (SELECT count(*) FROM silver_customers)
+             UNION ALL SELECT 'stores', (SELECT count(*) FROM stores), (SELECT count(*) FROM silver_stores)
+             UNION ALL SELECT 'transactions', (SELECT count(*) FROM transactions),
+                              (SELECT count(*) FROM silver_transactions))"""
+    ),
+    "revenue_reconciliation": _with(
+        [DAILY, MONTHLY, PRODUCTS, CUSTOMERS, STORES, TREND],
+        """SELECT 'silver_transactions' AS source, count(*) AS row_count,
+                  coalesce(sum(total_amount), 0)::DECIMAL(18,2) AS total_revenue FROM silver_transactions
+           UNION ALL SELECT 'daily_sales_summary', count(*), coalesce(sum(daily_revenue), 0)::DECIMAL(18,2) FROM daily
+           UNION ALL SELECT 'monthly_revenue_summary', count(*), coalesce(sum(monthly_revenue), 0)::DECIMAL(18,2)
+                     FROM monthly
+           UNION ALL SELECT 'top_selling_products', count(*), coalesce(sum(total_revenue), 0)::DECIMAL(18,2)
+                     FROM product_sales
+           UNION ALL SELECT 'customer_behavior_summary', count(*), coalesce(sum(total_spent), 0)::DECIMAL(18,2)
+                     FROM customer_sales
+           UNION ALL SELECT 'store_sales_summary', count(*), coalesce(sum(total_sales), 0)::DECIMAL(18,2)
+                     FROM store_sales
+           UNION ALL SELECT 'report_category_trend', count(*), coalesce(sum(category_revenue), 0)::DECIMAL(18,2)
+                     FROM trend""",
+    ),
+    "repaired_amounts_summary": with_silver(
+        """SELECT strftime(k.ts, '%Y-%m') AS year_month,
+                  count(*) FILTER (WHERE k.total_amount > 0 AND NOT isnan(k.total_amount)) AS trusted_lines,
+                  count(*) FILTER (WHERE NOT coalesce(k.total_amount > 0 AND NOT isnan(k.total_amount), false))
+                      AS repaired_lines,
+                  coalesce(sum(t.total_amount) FILTER (WHERE k.total_amount > 0 AND NOT isnan(k.total_amount)), 0)
+                      ::DECIMAL(18,2) AS trusted_revenue,
+                  coalesce(sum(t.total_amount) FILTER (WHERE NOT coalesce(k.total_amount > 0
+                      AND NOT isnan(k.total_amount), false)), 0)::DECIMAL(18,2) AS repaired_revenue
+           FROM kept_sales k JOIN silver_transactions t ON k.transaction_id = t.transaction_id
+           GROUP BY 1"""
+    ),
+    "duplicate_ids_audit": f"""
+        SELECT transaction_id, sum(n)::BIGINT AS copies, count(*) AS versions
+        FROM (SELECT {_RAW_SALE}, count(*) AS n FROM transactions WHERE transaction_id IS NOT NULL
+              GROUP BY ALL)
+        GROUP BY transaction_id HAVING sum(n) > 1""",
 }
