@@ -335,6 +335,8 @@ QUERIES: dict[str, str] = {
     "customer_behavior_summary": _with([CUSTOMERS], "SELECT * FROM customer_sales"),
     "store_sales_summary": _with([STORES], "SELECT * FROM store_sales"),
     "report_daily_sales": _with([DAILY], "SELECT * FROM daily ORDER BY transaction_date"),
+    "daily_sales_stream": _with([DAILY], "SELECT * FROM daily ORDER BY transaction_date"),
+    "silver_transactions_stream": with_silver("SELECT * FROM silver_transactions"),
     "report_monthly_growth": _with([MONTHLY], "SELECT * FROM monthly ORDER BY year_month"),
     "report_top_products": _with(
         [PRODUCTS], "SELECT * FROM product_sales ORDER BY total_revenue DESC, product_id LIMIT 10"

@@ -30,6 +30,14 @@ from salesmart.plans import audits, gold, insights, layers, reports, silver
 from salesmart.sources.raw import RawTables
 from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.tables import TableStore, read_table, stamp_load, work_root, write_table
+from salesmart.streaming.feed import (
+    DailySummaryStream,
+    SilverUpsertTable,
+    land_feed,
+    read_feed,
+    run_daily_summary_stream,
+    run_silver_upsert_stream,
+)
 
 RAW_SALE_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -407,3 +415,38 @@ def full_refresh(spark: SparkSession, raw_dir: str, root: str | None = None) ->
     """Run the whole batch into a lakehouse folder; returns (layer, table_name, row_count)."""
     store = TableStore(root or work_root(spark, "lakehouse"))
     return layers.full_refresh(spark, _raw(spark, raw_dir), store).counts
+
+
+# -------------------------------------------------------------- streaming
+
+def _feed_glob(raw_dir: str) -> str:
+    """A glob that matches only the transactions file: file sources watch folders or globs."""
+    return f"{raw_dir.rstrip('/')}/transactions.parque[t]"
+
+
+def transactions_stream_bronze(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the sales feed into the bronze sales table; returns the table once caught up."""
+    root = root or work_root(spark, "stream-bronze")
+    bronze = f"{root}/bronze/transactions"
+    land_feed(read_feed(spark, _feed_glob(raw_dir)), bronze, f"{root}/_checkpoints/bronze").awaitTermination()
+    return read_table(spark, bronze)
+
+
+def silver_transactions_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the sales feed into the upserted clean sales table; returns the table once caught up."""
+    root = root or work_root(spark, "stream-silver")
+    table = SilverUpsertTable(f"{root}/silver/transactions")
+    run_silver_upsert_stream(
+        read_feed(spark, _feed_glob(raw_dir)), table, f"{root}/_checkpoints/silver"
+    ).awaitTermination()
+    return table.read(spark)
+
+
+def daily_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the sales feed into the continuously maintained daily summary; returns it once caught up."""
+    root = root or work_root(spark, "stream-daily")
+    target = DailySummaryStream(f"{root}/gold")
+    run_daily_summary_stream(
+        read_feed(spark, _feed_glob(raw_dir)), target, f"{root}/_checkpoints/daily"
+    ).awaitTermination()
+    return target.read(spark)
