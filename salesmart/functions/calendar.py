@@ -19,6 +19,9 @@ SALE_TIME_PATTERN = (
     "^\\s*(\\d{4})-(\\d{2})-(\\d{2})[ T](\\d{2}):([0-5]\\d):([0-5]\\d(?:\\.\\d{1,6})?)\\s*$"
 )
 
+# The edge white space that the patterns allow.
+_EDGE_WHITESPACE = " \t\n\u000B\f\r"
+
 # yyyy-MM-dd with edge white space allowed.
 CALENDAR_DATE_PATTERN = "^\\s*(\\d{4}-\\d{2}-\\d{2})\\s*$"
 
@@ -33,19 +36,24 @@ def parse_sale_time(col: ColumnOrName) -> Column:
     optional ``.`` with one to six fraction digits, naming a real day and an
     hour from 0 to 23.  Blank text, ``n/a``, day-first dates, a bare clock time,
     ``2025-02-29`` or hour 25 all give null.
+
+    One pattern match validates the layout; the fields then sit at fixed
+    positions of the trimmed text, and the timestamp constructor rejects days
+    and hours that do not exist.
     """
     text = to_col(col)
+    core = F.trim(text, F.lit(_EDGE_WHITESPACE))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SALE_TIME_PATTERN, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(core, start, length)
 
     built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
+        field(1, 4).try_cast("int"),
+        field(6, 2).try_cast("int"),
+        field(9, 2).try_cast("int"),
+        field(12, 2).try_cast("int"),
+        field(15, 2).try_cast("int"),
+        field(18, 9).try_cast("decimal(8,6)"),
         F.lit("UTC"),
     )
     return F.when(text.rlike(SALE_TIME_PATTERN), built)

@@ -186,7 +186,9 @@ def kept_sale_rows(transactions: DataFrame) -> DataFrame:
     extras = _extras(transactions, TRANSACTIONS)
     raw = _raw_columns(TRANSACTIONS)
     valid = valid_sale_rows(require_keys(transactions, SALE_KEYS))
-    return first_per_key(valid.select(*raw, *extras, "_ts"), ["transaction_id"], order_by=raw[1:])
+    return first_per_key(
+        valid.select(*raw, *extras, "_ts"), ["transaction_id"], order_by=raw[1:], method="window"
+    )
 
 
 def finish_sales(kept: DataFrame, extras: list[str] | None = None) -> DataFrame:

@@ -166,7 +166,7 @@ def load_stamp(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One raw sale row per transaction id, the first by the other columns (nulls last)."""
-    return first_per_key(_raw(spark, raw_dir).transactions, ["transaction_id"])
+    return first_per_key(_raw(spark, raw_dir).transactions, ["transaction_id"], method="window")
 
 
 def require_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         return read_csv(spark, path, schema)
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), schema)
+        # The schema is given, so Spark needs no job to infer it from the footers.
+        return conform(spark.read.schema(schema).parquet(path), schema)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
