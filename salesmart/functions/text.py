@@ -50,9 +50,16 @@ def title_case(col: ColumnOrName) -> Column:
     ASCII text, the common case, takes Spark's ``initcap`` directly; other text
     is split on spaces and rebuilt word by word.
     """
-    lowered = F.lower(squeeze_whitespace(col))
-    by_word = F.array_join(F.transform(F.split(lowered, " ", -1), _upper_first), " ")
-    return F.when(lowered.rlike(_ASCII_ONLY), F.initcap(lowered)).otherwise(by_word)
+    raw = to_col(col)
+    lowered = F.lower(squeeze_whitespace(raw))
+    # Lower-casing never makes or removes white space, so squeezing after it is
+    # the same text; spelling the word-by-word branch that way keeps Spark from
+    # hoisting a shared input and evaluating that branch for every row.
+    words = F.split(squeeze_whitespace(F.lower(raw)), " ", -1)
+    by_word = F.array_join(F.transform(words, _upper_first), " ")
+    # The test looks at the raw text: ASCII stays ASCII through squeezing and
+    # lower-casing, and the word-by-word path is right for any text.
+    return F.when(raw.rlike(_ASCII_ONLY), F.initcap(lowered)).otherwise(by_word)
 
 
 def upper_case(col: ColumnOrName) -> Column:
