@@ -2,7 +2,16 @@
 
 from salesmart.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from salesmart.sources.raw import RawTables, read_csv, read_raw
-from salesmart.sources.tables import TableStore, checkpoint_dir, read_table, stamp_load, work_root, write_table
+from salesmart.sources.tables import (
+    TableStore,
+    checkpoint_dir,
+    clear_work,
+    materialize,
+    read_table,
+    stamp_load,
+    work_root,
+    write_table,
+)
 
 __all__ = [
     "RAW_SCHEMAS",
@@ -16,4 +25,6 @@ __all__ = [
     "work_root",
     "write_table",
     "checkpoint_dir",
+    "clear_work",
+    "materialize",
 ]

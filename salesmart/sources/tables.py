@@ -10,7 +10,6 @@ the table to be rebuilt by the next run.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -78,47 +77,48 @@ class TableStore:
         return read_table(spark, self.uri(layer, name), fmt=self.fmt)
 
 
+_made: list[str] = []
+
+
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables written by one run, under the shared checkpoint folder.
 
-    The folder is ``<spark.checkpoint.dir>/salesmart/<purpose>-<random>``, so it
-    sits on the storage the cluster shares.  A local-mode session without a
-    checkpoint folder gets one in a new temporary folder; on a cluster the
-    setting is required, since executors cannot share a machine-local folder.
+    The folder is ``<checkpoint_dir>/salesmart/<purpose>-<random>``, so it
+    sits on the storage the cluster shares.  ``clear_work`` removes the folders
+    that this process has made.
     """
-    base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    base = checkpoint_dir(spark)
+    folder = f"{base.rstrip('/')}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(folder)
+    return folder
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, or None when it is unset."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def clear_work(spark: SparkSession) -> None:
+    """Remove the work folders made by this process, once their results are no longer read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local-mode session without one gets a temporary one."""
-    base = checkpoint_dir(spark)
-    if base:
-        return base
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-    return checkpoint_dir(spark)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, or its warehouse folder where none is set.
+
+    Both lie on storage that every executor reaches.
+    """
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return found or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+def materialize(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Store ``df`` once as a Parquet table in a work folder and return the stored copy.
 
     This runs ``df``'s plan once and cuts its lineage, so a plan that reads the
     result several times, or recovers a lost executor, does not recompute it.
+    Joins on the stored copy shuffle both sides, which lets adaptive execution
+    split a skewed key.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    uri = work_root(df.sparkSession, purpose)
+    write_table(df, uri)
+    return df.sparkSession.read.schema(df.schema).parquet(uri)
