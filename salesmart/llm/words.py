@@ -54,14 +54,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are not empty and A-Z count as a-z."""
     hashes = np.zeros(len(starts), np.uint64)
-    step = 1 << 18
+    step = 1 << 15
     for i in range(0, len(starts), step):
         s, e = starts[i : i + step], ends[i : i + step]
-        length = e - s
-        cut = np.concatenate(([0], np.cumsum(length)))
-        place = np.arange(cut[-1]) - np.repeat(cut[:-1], length)
-        taken = data[place + np.repeat(s, length)]
-        hashes[i : i + step] = np.add.reduceat(_BYTE[taken] * _PLACE[place & 4095], cut[:-1]) + length.astype(np.uint64)
+        low, high = s[0], e[-1]
+        values = _BYTE[data[low:high]]
+        place = np.arange(high - low, dtype=np.int32)
+        place -= np.repeat((s - low).astype(np.int32), np.diff(s, append=high))
+        place &= 4095
+        values *= _PLACE[place]
+        # Every other sum is that of the bytes between two spans.
+        cuts = np.stack([s, e], axis=1).ravel() - low
+        hashes[i : i + step] = np.add.reduceat(np.append(values, np.uint64(0)), cuts)[::2] + (e - s).astype(np.uint64)
     return mix(hashes)
 
 
