@@ -8,7 +8,7 @@ are compared exactly, once per pair.
 
 Very large groups of copies are never expanded into all their pairs.  Texts
 with equal sets count as one.  Each prefix shingle first links its documents
-to one of them; only shingles whose documents are then still in different
+to one of them, the one with the least text of its own; only shingles whose documents are then still in different
 components are joined with themselves, and only across components.
 """
 
@@ -130,7 +130,7 @@ def _frequencies(scanned: DataFrame) -> np.ndarray:
 
 
 def _shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Prefix shingles of at least two different sets: token, key, n, pos and one of the sets as center."""
+    """Prefix shingles of at least two different sets: token, key, n, pos and the set that is its center."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -153,8 +153,13 @@ def _shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["token", "key", "n", "pos"])
 
     found = docs.where("id IS NOT NULL").mapInArrow(prefixes, "token long, key long, n int, pos int")
-    common = found.groupBy("token").agg(F.min("key").alias("center"), F.max("key").alias("last")).where("center < last")
-    return materialize(found.join(materialize(common.select("token", "center"), "tokens"), "token"), "prefixes")
+    common = found.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
+    shared = materialize(found.join(materialize(common, "tokens"), "token"), "prefixes")
+    # Copies differ from each other more than from their original, whose shingles are all shared.
+    known = shared.groupBy("key").agg(F.expr(f"count(*) / (first(n) - ceil({PERCENT} * first(n) / 100) + 1)").alias("share"))
+    shared = shared.join(materialize(known, "prefixes"), "key")
+    centers = shared.groupBy("token").agg(F.max(F.struct("share", "key")).alias("center")).select("token", "center.key")
+    return materialize(shared.drop("share").join(materialize(centers.toDF("token", "center"), "tokens"), "token"), "prefixes")
 
 
 def _across(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -164,8 +169,9 @@ def _across(shared: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = materialize(labelled.join(materialize(mixed.select("token"), "tokens"), "token"), "prefixes")
     x, y = rows.alias("x"), rows.alias("y")
-    most = "least(x.pos, y.pos) + least(x.n - x.pos, y.n - y.pos)"
-    near = f"x.token = y.token AND x.key < y.key AND x.component != y.component AND {100 + PERCENT} * ({most}) >= {PERCENT} * (x.n + y.n)"
+    # The first shingle that a similar pair shares leaves enough of both sets behind it.
+    behind = f"{100 + PERCENT} * least(x.n - x.pos, y.n - y.pos) >= {PERCENT} * (x.n + y.n)"
+    near = f"x.token = y.token AND x.key < y.key AND x.component != y.component AND {behind}"
     return x.join(y, F.expr(near)).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
 
 
