@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, jaccard, language, mixing, toxicity
+from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, toxicity
 from salesmart.sources.tables import materialize
 
 #: A word for sizes: a run of anything but ASCII white space.
@@ -70,3 +70,48 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang", (id_remainder(F.col("doc_id"), 3) == 1).alias("held_out"))
     learned = language.learn_dictionaries(docs.where("NOT held_out"))
     return language.identify_language(docs.drop("lang"), learned).select("doc_id", "held_out", "lang_pred", "score", "reliable")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license phrases and notices of every document."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How well fingerprints tell an edited copy of each document from the document after it.
+
+    The edited copy ends in the beginning of the next document instead of its
+    own last quarter.  match is the closest earlier document that shares a band.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(fingerprints.add_fingerprints(docs), "doc_id", ["text", "fingerprint"])
+    size = F.char_length("text")
+    quarter = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), size - quarter), F.substr("next.text", F.lit(1), quarter))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "fingerprint", F.col("next.fingerprint").alias("next"), edited.alias("edited"))
+    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
+    rows = materialize(fingerprints.add_fingerprints(rows, "edited", "edited_fingerprint").drop("edited"), "fingerprints")
+    near = lambda other: fingerprints.column_likeness(F.col("fingerprint"), F.col(other))
+    matches = fingerprints.match_bands(rows).withColumnRenamed("likeness", "match_likeness")
+    rows = rows.withColumns({"near_edited": near("edited_fingerprint"), "near_next": near("next")})
+    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "match", "match_likeness"]
+    return rows.join(matches, "doc_id", "left").select(columns)
+
+
+def with_next(rows: DataFrame, id: str, columns: list[str], width: int = 1000) -> DataFrame:
+    """Add ``next``, the given columns of the row with the next higher whole-number id; the last row's next is the first.
+
+    Rows are ordered within ranges of ``width`` ids, and each range also gets
+    the first row of the one after it, so only the ranges are ordered as a whole.
+    """
+    own = F.floor(F.col(id) / width).cast("long")
+    heads = rows.select(F.col(id).alias("head"), own.alias("range")).groupBy("range").agg(F.min("head").alias("head"))
+    order = W.orderBy("range")
+    whole = order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    before = F.coalesce(F.lag("range").over(order), F.last("range").over(whole))
+    heads = materialize(heads.select("head", before.alias("before")), "ranges")
+    spread = rows.join(heads, rows[id] == heads["head"], "left")
+    places = F.array(F.struct(own.alias("range"), F.lit(0).alias("guest")), F.struct(F.col("before").alias("range"), F.lit(1).alias("guest")))
+    spread = spread.select(*rows.columns, F.inline(places)).where("range IS NOT NULL")
+    following = F.lead(F.struct(*columns)).over(W.partitionBy("range").orderBy("guest", id))
+    return spread.withColumn("next", following).where("guest = 0").drop("range", "guest")
