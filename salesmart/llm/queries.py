@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, toxicity
-from salesmart.sources.tables import materialize
+from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, toxicity, warc
+from salesmart.sources.tables import materialize, work_root
 
 #: A word for sizes: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,3 +115,29 @@ def with_next(rows: DataFrame, id: str, columns: list[str], width: int = 1000) -
     spread = spread.select(*rows.columns, F.inline(places)).where("range IS NOT NULL")
     following = F.lead(F.struct(*columns)).over(W.partitionBy("range").orderBy("guest", id))
     return spread.withColumn("next", following).where("guest = 0").drop("range", "guest")
+
+
+def warc_round_trip(spark: SparkSession, folder: str, least: int = 1000) -> DataFrame:
+    """Archive every page, payloads of ``least`` bytes or more only once, and list the records read back.
+
+    Size and digest are taken again from each payload in the archive; a revisit
+    has those of the response that it refers to.
+    """
+    pages = read(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
+    pages = pages.withColumns({"digest": F.sha1(F.encode("payload", "UTF-8")), "payload_bytes": F.octet_length("payload").cast("long")})
+    large = pages.where(F.col("payload_bytes") >= least)
+    copies = large.groupBy("digest").agg(F.max("id").alias("response"), F.count("*").alias("n")).where("n > 1").select("digest", "response")
+    copies = materialize(copies, "warc")
+    records = pages.join(copies, "digest", "left").withColumn("refers_to", F.expr("IF(id < response, response, NULL)"))
+    root = work_root(spark, "warc")
+    index = materialize(warc.write_bundles(records, f"{root}/bundles"), "warc")
+    frames = warc.bundle_frames(index.select("bundle").distinct())
+    found = warc.read_frames(frames.repartition(F.col("bundle"), F.col("frame_offset")))
+    own = F.col("payload").isNotNull()
+    return found.select(
+        F.col("id").alias("page_id"),
+        F.when(own, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(own, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
