@@ -6,11 +6,13 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, toxicity, warc
+from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, token_counts, toxicity, warc
 from salesmart.sources.tables import materialize, work_root
 
 #: A word for sizes: a run of anything but ASCII white space.
@@ -141,3 +143,23 @@ def warc_round_trip(spark: SparkSession, folder: str, least: int = 1000) -> Data
         "record_type",
         "refers_to",
     )
+
+
+def token_rollup(spark: SparkSession, folder: str, tokenizers: str | None = None, version: str = "byte_bpe_50k") -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version.
+
+    Documents first enter with an estimate of a token for every four bytes, which
+    the exact counts then revise.  ``tokenizers`` is the folder of the rank
+    files, by default that in TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f"{version}.tiktoken"), "rb") as file:
+        ranks = file.read()
+    docs = read(spark, folder, "documents").select("source", "lang", "text", F.lit(version).alias("version"))
+    estimate = F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(0)).alias("estimate")
+    counted = materialize(token_counts.count_tokens(docs, ranks).select(*token_counts.GROUP, "tokens", estimate), "tokens")
+    estimates = counted.select(*token_counts.GROUP, F.col("estimate").alias("tokens"))
+    store = work_root(spark, "token-counts")
+    token_counts.commit_batch(estimates.withColumn("sign", F.lit(1)), store, "estimates")
+    revised = estimates.withColumn("sign", F.lit(-1)).union(counted.drop("estimate").withColumn("sign", F.lit(1)))
+    token_counts.commit_batch(revised, store, "exact counts")
+    return token_counts.token_totals(spark, store)
