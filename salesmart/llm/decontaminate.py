@@ -118,7 +118,7 @@ class _Index:
                 hits.append(np.stack([np.searchsorted(first, starts[at], "right") - 1, owner[entry], starts[at] - place[entry]], axis=1))
             for text, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
                 self._compare(best[text], item, start, words, int(first[text]), int(first[text + 1]))
-        return [list(x.values()) for x in best]
+        return [[leak for _, leak in x.values()] for x in best]
 
     def _compare(self, best: dict, item: int, start: int, words: np.ndarray, low: int, high: int) -> None:
         """Keep the passage if it is a copy, and a better one than found so far."""
@@ -129,9 +129,11 @@ class _Index:
         part = words[max(low, start - room) : min(high, start + len(own) + room)]
         there = np.isin(wanted, shingles(part, min(5, len(own))))
         share = float(self.weights[item][there].sum() / self.weights[item].sum())
-        old = best.get(item)
-        if share >= SIMILARITY and (old is None or share > old["similarity"]):
-            best[item] = {"item_id": name, "first_word": begin - low, "similarity": min(1.0, share)}
+        # Of places a few words apart, the one where most words stand in line with the item is the copy's start.
+        line = words[begin : min(high, start + len(own))]
+        in_line = int((line == own[begin - start :][: len(line)]).sum())
+        if share >= SIMILARITY and (item not in best or (share, in_line) > best[item][0]):
+            best[item] = (share, in_line), {"item_id": name, "first_word": begin - low, "similarity": min(1.0, share)}
 
 
 class _Block:

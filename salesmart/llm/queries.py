@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, fingerprints, jaccard, language, licenses, mixing, token_counts, toxicity, warc
+from salesmart.llm import decontaminate, fingerprints, jaccard, language, language_model, licenses, mixing, token_counts, toxicity, warc
 from salesmart.sources.tables import materialize, work_root
 
 #: A word for sizes: a run of anything but ASCII white space.
@@ -163,3 +163,11 @@ def token_rollup(spark: SparkSession, folder: str, tokenizers: str | None = None
     revised = estimates.withColumn("sign", F.lit(-1)).union(counted.drop("estimate").withColumn("sign", F.lit(1)))
     token_counts.commit_batch(revised, store, "exact counts")
     return token_counts.token_totals(spark, store)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of every document, learned from six sevenths of them."""
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    docs = read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scores = language_model.score_documents(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from salesmart.llm.words import PUNCTUATION, span_hashes, text_blocks, word_spans
 
 #: Labelled texts that the model is fitted on at most, and bits of a word's feature number.
-SAMPLE_ROWS, FEATURE_BITS = 10_000, 20
+SAMPLE_ROWS, FEATURE_BITS = 8_000, 20
 #: Bytes of the word beginnings that are features too, so that a stem counts in all its forms.
 HEADS = (4, 5, 6)
 #: Penalty on each weight's size, which leaves few words with a weight, and passes over the sample.
-PENALTY, STEPS = 0.001, 400
+PENALTY, STEPS = 0.001, 1000
 ADDED = StructType().add("severity", "double").add("grade", "integer").add("toxic", "boolean").fields
 
 
@@ -100,17 +100,20 @@ def _fit(text_of: np.ndarray, word: np.ndarray, grades: np.ndarray) -> ToxicityM
     used, word = np.unique(word, return_inverse=True)
     size = len(used)
     cuts, weights, ahead, pace = -np.log(share / (1 - share)), np.zeros(size), np.zeros(size), 1.0
-    reach = np.ones(size)
-    for _ in range(20):
-        reach = np.bincount(word, np.bincount(text_of, reach[word] / np.linalg.norm(reach), n)[text_of], size)
-    step = 4 / top / max(1.0, np.linalg.norm(reach) / n)
-    for _ in range(STEPS):
+    # A rare word may move further at once: its step is bounded by the texts that hold it and the words these share it with.
+    step = 4 / top / np.maximum(np.bincount(word, np.bincount(text_of, minlength=n)[text_of], size) / n, 1e-9)
+    for turn in range(STEPS):
         scores = np.bincount(text_of, ahead[word], n)
         miss = ToxicityModel(ahead, cuts).above(scores) - over
         slope = np.bincount(word, miss.sum(axis=1)[text_of], size) / n
+        if turn % 100 == 99:  # words that stay without a weight by a margin need no more sums
+            live = (weights != 0) | (ahead != 0) | (np.abs(slope) > 0.8 * PENALTY)
+            text_of, word = text_of[live[word]], word[live[word]]
         moved = ahead - step * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
         cuts = np.maximum.accumulate(cuts + 2 * miss.mean(axis=0))
+        if (ahead - moved) @ (moved - weights) > 0:  # it overshot: gather speed anew
+            pace = 1.0
         faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
         ahead = moved + (pace - 1) / faster * (moved - weights)
         weights, pace = moved, faster
