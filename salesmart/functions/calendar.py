@@ -72,8 +72,8 @@ def parse_calendar_date(col: ColumnOrName) -> Column:
 
 def utc_date(ts: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
-    micros = F.unix_micros(to_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(to_col(ts)), F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_hour(ts: ColumnOrName) -> Column:

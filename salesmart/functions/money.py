@@ -20,6 +20,8 @@ MONEY = "decimal(18,2)"
 # Unit prices and discounts keep four places.
 PRICE = "decimal(14,4)"
 DISCOUNT = "decimal(7,4)"
+# Room for any price or discount while a total is computed from it.
+FACTOR = "decimal(18,4)"
 
 
 def finite_or_null(col: ColumnOrName) -> Column:
@@ -31,9 +33,14 @@ def finite_or_null(col: ColumnOrName) -> Column:
 def to_decimal(col: ColumnOrName, decimal_type: str) -> Column:
     """A double's shortest decimal form rounded half up to ``decimal_type``.
 
-    NaN, infinity and values too large for the type give null.
+    NaN and infinity give null; a number too large for the type is an error.
     """
-    return to_col(col).try_cast(decimal_type)
+    return finite_or_null(col).cast(decimal_type)
+
+
+def decimal_or_zero(col: ColumnOrName, decimal_type: str) -> Column:
+    """``to_decimal`` with null, NaN and infinity counting as 0."""
+    return F.coalesce(to_decimal(col, decimal_type), F.lit(0).cast(decimal_type))
 
 
 def line_total(quantity: Column, unit_price: Column, discount: Column, total: Column) -> Column:
@@ -45,16 +52,17 @@ def line_total(quantity: Column, unit_price: Column, discount: Column, total: Co
     price and discount, computed exactly and rounded half up to two places.  A
     discount above 1 gives a negative total, which is kept.
 
-    ``quantity`` is an int, ``unit_price`` a ``decimal(14,4)`` and ``discount``
-    a ``decimal(7,4)``, all already defaulted; ``total`` is the raw double.
+    ``quantity`` is an int, ``unit_price`` and ``discount`` are four-place
+    decimals up to ``FACTOR``, all already defaulted; ``total`` is the raw
+    double.  A total too large for the result is an error.
     """
-    one = F.lit(1).cast("decimal(1,0)")
-    # (10,0) x (14,4) x (8,4) fits in decimal(34,8): no precision is lost.
-    rebuilt = quantity.cast("decimal(10,0)") * unit_price * (one - discount)
-    supplied_ok = total.isNotNull() & ~F.isnan(total) & (total > F.lit(0.0))
-    return F.when(supplied_ok, to_decimal(total, MONEY)).otherwise(
-        F.round(rebuilt, 2).try_cast(MONEY)
-    )
+    # Whole ten-thousandths, so that no digit is cut off: 10,000 x 10,000 of them make one, a million make a cent.
+    price = (unit_price * F.lit(10_000)).cast("decimal(18,0)")
+    paid = (F.lit(10_000) - discount * F.lit(10_000)).cast("decimal(19,0)")
+    cents = _half_up_quotient((quantity.cast("decimal(10,0)") * price).cast("decimal(28,0)") * paid, F.lit(1_000_000).cast("decimal(7,0)"))
+    rebuilt = (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+    supplied_ok = F.coalesce(finite_or_null(total) > F.lit(0.0), F.lit(False))
+    return F.when(supplied_ok, to_decimal(total, MONEY)).otherwise(rebuilt)
 
 
 def _sign(col: Column) -> Column:
@@ -62,7 +70,7 @@ def _sign(col: Column) -> Column:
 
 
 def _half_up_quotient(num: Column, den: Column) -> Column:
-    """``num / den`` for longs, rounded half up (away from zero on a tie)."""
+    """``num / den`` for whole numbers, rounded half up (away from zero on a tie)."""
     q = F.call_function("div", F.abs(num) * 2 + F.abs(den), F.abs(den) * 2)
     return q * _sign(num) * _sign(den)
 
@@ -90,9 +98,9 @@ def half_up_ratio_pct(num: ColumnOrName, den: ColumnOrName) -> Column:
 
     Exact: the quotient is formed on whole cents.  Null when ``den`` is 0 or null.
     """
-    n = _cents(to_col(num))
-    d = _cents(to_col(den))
-    hundredths = _half_up_quotient(n * F.lit(10_000), d)
+    n = _cents(to_col(num)).cast("decimal(20,0)")
+    d = _cents(to_col(den)).cast("decimal(20,0)")
+    hundredths = _half_up_quotient(n * F.lit(10_000), F.when(d != 0, d))
     return F.when(d != 0, (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY))
 
 

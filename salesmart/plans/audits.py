@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import MONEY, money_sum
+from salesmart.functions.money import MONEY, finite_or_null, money_sum
 from salesmart.plans.silver import SALE_KEYS, finish_sales, kept_sale_rows, sale_checks
 from salesmart.sources.schemas import TRANSACTIONS
 
@@ -113,14 +113,14 @@ def revenue_reconciliation(sources: dict[str, tuple[DataFrame, str]]) -> DataFra
 def repaired_amounts(transactions: DataFrame) -> DataFrame:
     """Per month: clean lines that kept the till total and lines whose total was rebuilt.
 
-    A line is rebuilt when its raw total is null, NaN or not above 0.
+    A line is rebuilt when its raw total is null, NaN, infinite or not above 0.
     """
     kept = kept_sale_rows(transactions.select(*RAW_SALE_COLUMNS)).withColumn(
         "_supplied", F.col("total_amount")
     )
     clean = finish_sales(kept, extras=["_supplied"])
     s = F.col("_supplied")
-    trusted = s.isNotNull() & ~F.isnan(s) & (s > 0)
+    trusted = F.coalesce(finite_or_null(s) > 0, F.lit(False))
     return clean.groupBy("year_month").agg(
         F.count(F.when(trusted, 1)).alias("trusted_lines"),
         F.count(F.when(~trusted, 1)).alias("repaired_lines"),

@@ -22,36 +22,6 @@ from salesmart.functions.money import MONEY, half_up_mean, money_sum
 from salesmart.functions.text import full_name
 from salesmart.operators.ranking import dense_rank_desc, previous_value_growth
 
-SALES_ENRICHED_COLUMNS = (
-    "transaction_id",
-    "transaction_ts",
-    "transaction_date",
-    "year_month",
-    "customer_id",
-    "customer_name",
-    "gender",
-    "age",
-    "customer_city",
-    "customer_state",
-    "store_id",
-    "store_name",
-    "store_type",
-    "store_city",
-    "store_state",
-    "region",
-    "product_id",
-    "product_name",
-    "category",
-    "subcategory",
-    "quantity",
-    "unit_cost",
-    "unit_price",
-    "discount_pct",
-    "total_amount",
-    "payment_method",
-    "sales_channel",
-)
-
 
 def orders() -> F.Column:
     """Orders: distinct transaction ids, which are unique in clean sales."""
@@ -168,17 +138,21 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     ).select("year_month", "monthly_revenue", "previous_month_revenue", "revenue_growth_pct")
 
 
-def product_ranking(enriched: DataFrame) -> DataFrame:
-    """Every sold product with units, revenue, orders and its dense revenue rank.
+def product_totals(enriched: DataFrame) -> DataFrame:
+    """Every sold product with units, revenue and orders.
 
-    Name and category are null for products unknown to the catalogue.  No limit.
+    Name and category are null for products unknown to the catalogue.
     """
-    agg = enriched.groupBy("product_id", "product_name", "category").agg(
+    return enriched.groupBy("product_id", "product_name", "category").agg(
         F.sum("quantity").cast("long").alias("units_sold"),
         money_sum("total_amount").alias("total_revenue"),
         orders().alias("orders_count"),
     )
-    return dense_rank_desc(agg, "total_revenue", "sales_rank").select(
+
+
+def product_ranking(enriched: DataFrame) -> DataFrame:
+    """``product_totals`` with each product's dense revenue rank.  No limit."""
+    return dense_rank_desc(product_totals(enriched), "total_revenue", "sales_rank").select(
         "product_id", "product_name", "category", "units_sold", "total_revenue", "orders_count", "sales_rank"
     )
 

@@ -22,14 +22,15 @@ GOLD_TABLES = (
     "store_sales_summary",
 )
 
-REPORTS = (
-    "daily_sales",
-    "monthly_growth",
-    "top_products",
-    "top_customers",
-    "category_trend",
-    "store_performance",
-)
+# The gold table that each report reads.
+REPORTS = {
+    "daily_sales": "daily_sales_summary",
+    "monthly_growth": "monthly_revenue_summary",
+    "top_products": "top_selling_products",
+    "top_customers": "customer_behavior_summary",
+    "category_trend": "sales_enriched",
+    "store_performance": "store_sales_summary",
+}
 
 
 def report_sql(name: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_key, parse_calendar_date, parse_sale_time, utc_date
-from salesmart.functions.money import DISCOUNT, MONEY, PRICE, finite_or_null, line_total, to_decimal
+from salesmart.functions.money import DISCOUNT, FACTOR, MONEY, PRICE, decimal_or_zero, finite_or_null, line_total
 from salesmart.functions.text import label_or_default, title_case, upper_case
 from salesmart.operators.dedupe import first_per_key
 from salesmart.operators.defaults import impute_mean
@@ -40,12 +40,7 @@ def _raw_columns(schema) -> list[str]:
 
 def _extras(df: DataFrame, schema) -> list[str]:
     known = set(_raw_columns(schema))
-    return [c for c in df.columns if c not in known and not c.startswith("_")]
-
-
-def _money_or_zero(col: str, decimal_type: str) -> Column:
-    """A double as a decimal, with null, NaN and infinity counting as 0."""
-    return F.coalesce(to_decimal(finite_or_null(F.col(col)), decimal_type), F.lit(0).cast(decimal_type))
+    return [c for c in df.columns if c not in known and c != "_ts"]
 
 
 # ---------------------------------------------------------------- products
@@ -60,7 +55,7 @@ def clean_products(products: DataFrame) -> DataFrame:
     """
     extras = _extras(products, PRODUCTS)
     priced = require_keys(products, ["product_id"]).withColumn(
-        "_price", _money_or_zero("unit_price", MONEY)
+        "_price", decimal_or_zero("unit_price", MONEY)
     )
     valid = priced.where(F.col("_price") > 0).drop("_price")
     kept = first_per_key(
@@ -73,8 +68,8 @@ def clean_products(products: DataFrame) -> DataFrame:
         title_case("product_name").alias("product_name"),
         label_or_default("category", "Unknown").alias("category"),
         label_or_default("subcategory", "Unknown").alias("subcategory"),
-        _money_or_zero("unit_cost", MONEY).alias("unit_cost"),
-        _money_or_zero("unit_price", MONEY).alias("unit_price"),
+        decimal_or_zero("unit_cost", MONEY).alias("unit_cost"),
+        decimal_or_zero("unit_price", MONEY).alias("unit_price"),
         *extras,
     )
 
@@ -195,8 +190,8 @@ def finish_sales(kept: DataFrame, extras: list[str] | None = None) -> DataFrame:
     """Turn kept raw sale rows (with ``_ts``) into clean silver rows."""
     extras = extras if extras is not None else _extras(kept, TRANSACTIONS)
     quantity = F.coalesce(F.col("quantity"), F.lit(1))
-    price = _money_or_zero("unit_price", PRICE)
-    discount = _money_or_zero("discount_pct", DISCOUNT)
+    price = decimal_or_zero("unit_price", PRICE)
+    discount = decimal_or_zero("discount_pct", DISCOUNT)
     day = utc_date("_ts")
     return kept.select(
         "transaction_id",
@@ -207,7 +202,7 @@ def finish_sales(kept: DataFrame, extras: list[str] | None = None) -> DataFrame:
         quantity.cast("int").alias("quantity"),
         price.alias("unit_price"),
         discount.alias("discount_pct"),
-        line_total(quantity, price, discount, F.col("total_amount")).alias("total_amount"),
+        line_total(quantity, decimal_or_zero("unit_price", FACTOR), decimal_or_zero("discount_pct", FACTOR), F.col("total_amount")).alias("total_amount"),
         title_case("payment_method").alias("payment_method"),
         title_case("sales_channel").alias("sales_channel"),
         day.alias("transaction_date"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.calendar import month_key, utc_date
 from salesmart.functions.calendar import parse_calendar_date as _parse_date
 from salesmart.functions.calendar import parse_sale_time as _parse_time
-from salesmart.functions.money import DISCOUNT, PRICE, finite_or_null, line_total, to_decimal
+from salesmart.functions.money import FACTOR, decimal_or_zero, line_total
 from salesmart.functions.text import full_name as join_names
 from salesmart.functions.text import label_or_default, squeeze_whitespace as squeeze, title_case as titled
 from salesmart.functions.text import upper_case as upped
@@ -62,16 +62,22 @@ class Model:
         t = silver.clean_transactions(raw.transactions)
         return cls(raw, p, c, s, t, gold.sales_enriched(t, p, c, s))
 
-    def summaries(self) -> dict[str, DataFrame]:
-        store_summary = gold.store_performance(self.enriched)
-        return {
-            "sales_enriched": self.enriched,
-            "daily_sales_summary": gold.daily_summary(self.sales),
-            "monthly_revenue_summary": gold.monthly_revenue(self.sales),
-            "top_selling_products": gold.product_ranking(self.enriched),
-            "customer_behavior_summary": gold.customer_behavior(self.enriched),
-            "store_sales_summary": store_summary,
-        }
+    def summary(self, name: str) -> DataFrame:
+        """One gold table; only the product ranking runs a job while it is built."""
+        build, source = {
+            "sales_enriched": (lambda wide: wide, self.enriched),
+            "daily_sales_summary": (gold.daily_summary, self.sales),
+            "monthly_revenue_summary": (gold.monthly_revenue, self.sales),
+            "top_selling_products": (gold.product_ranking, self.enriched),
+            "customer_behavior_summary": (gold.customer_behavior, self.enriched),
+            "store_sales_summary": (gold.store_performance, self.enriched),
+        }[name]
+        return build(source)
+
+    def unranked_summaries(self) -> dict[str, DataFrame]:
+        """All summaries, with product totals in place of the product ranking."""
+        names = ("daily_sales_summary", "monthly_revenue_summary", "customer_behavior_summary", "store_sales_summary")
+        return {name: self.summary(name) for name in names} | {"top_selling_products": gold.product_totals(self.enriched)}
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
@@ -144,15 +150,13 @@ def repair_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each raw sale line with its trusted or rebuilt line total."""
     t = _raw(spark, raw_dir).transactions
     quantity = F.coalesce(F.col("quantity"), F.lit(1))
-    price = F.coalesce(to_decimal(finite_or_null(F.col("unit_price")), PRICE), F.lit(0).cast(PRICE))
-    discount = F.coalesce(to_decimal(finite_or_null(F.col("discount_pct")), DISCOUNT), F.lit(0).cast(DISCOUNT))
     return t.select(
         "transaction_id",
         "quantity",
         "unit_price",
         "discount_pct",
         "total_amount",
-        line_total(quantity, price, discount, F.col("total_amount")).alias("line_total"),
+        line_total(quantity, decimal_or_zero("unit_price", FACTOR), decimal_or_zero("discount_pct", FACTOR), F.col("total_amount")).alias("line_total"),
     )
 
 
@@ -209,7 +213,8 @@ def sales_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return gold.daily_summary(silver_transactions(spark, raw_dir))
+    """The daily summary, by date."""
+    return gold.daily_summary(silver_transactions(spark, raw_dir)).orderBy(F.col("transaction_date").asc_nulls_last())
 
 
 def monthly_revenue_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -231,7 +236,9 @@ def store_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _report(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    reports.register_views(Model.load(spark, raw_dir).summaries())
+    """Run a report with only the table that it reads registered."""
+    table = reports.REPORTS[name]
+    reports.register_views({table: Model.load(spark, raw_dir).summary(table)})
     return reports.run_report(spark, name)
 
 
@@ -260,9 +267,7 @@ def report_store_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def summary_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = Model.load(spark, raw_dir).summaries()
-    s.pop("sales_enriched")
-    return reports.summary_preview(s)
+    return reports.summary_preview(Model.load(spark, raw_dir).unranked_summaries())
 
 
 # --------------------------------------------------------------- insights
@@ -361,8 +366,8 @@ def cleaning_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = Model.load(spark, raw_dir)
-    s = m.summaries()
-    reports.register_views(s)
+    s = m.unranked_summaries() | {"sales_enriched": m.enriched}
+    reports.register_views({"sales_enriched": m.enriched})
     trend = reports.run_report(spark, "category_trend")
     return audits.revenue_reconciliation(
         {

@@ -71,3 +71,9 @@ def test_parse_calendar_date(spark):
 def test_iso_weekday(spark):
     df = spark.createDataFrame([(dt.date(2025, 3, 3),), (dt.date(2025, 3, 9),)], "d date")
     assert [r[0] for r in df.select(iso_weekday("d")).collect()] == [1, 7]
+
+
+def test_last_microsecond_stays_on_its_day(spark):
+    rows = [("2300-01-01 23:59:59.999999",), ("9999-12-31 23:59:59.999999",), ("1969-12-31 23:59:59.999999",)]
+    days = spark.createDataFrame(rows, "t string").select(utc_date(F.to_timestamp("t")).cast("string"))
+    assert [r[0] for r in days.collect()] == ["2300-01-01", "9999-12-31", "1969-12-31"]

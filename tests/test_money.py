@@ -1,14 +1,16 @@
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import DISCOUNT, PRICE, half_up_mean, half_up_ratio_pct, line_total, to_decimal
+from salesmart.functions.money import FACTOR, half_up_mean, half_up_ratio_pct, line_total, to_decimal
 from salesmart.operators.ranking import previous_value_growth
 
 
 def _totals(spark, rows):
     df = spark.createDataFrame(rows, "q int, p double, d double, t double")
-    expr = line_total(F.col("q"), to_decimal("p", PRICE), to_decimal("d", DISCOUNT), F.col("t"))
+    expr = line_total(F.col("q"), to_decimal("p", FACTOR), to_decimal("d", FACTOR), F.col("t"))
     return [r[0] for r in df.select(expr).collect()]
 
 
@@ -36,6 +38,16 @@ def test_line_total_is_exact_on_half_cents(spark):
     assert _totals(spark, [(2, 0.5025, 0.0, None)]) == [Decimal("1.01")]
 
 
+def test_line_total_keeps_large_values(spark):
+    rows = [(1, 2e10, 0.0, None), (2, 10.0, 1500.0, None), (3, 10.0, 0.25, float("inf")), (1, 1.0, 0.0, 9e15)]
+    assert _totals(spark, rows) == [Decimal("20000000000.00"), Decimal("-29980.00"), Decimal("22.50"), Decimal("9000000000000000.00")]
+
+
+def test_a_value_that_cannot_fit_is_an_error(spark):
+    with pytest.raises(ArithmeticException):
+        _totals(spark, [(1, 1.0, 0.0, 1e17)])
+
+
 def test_half_up_mean(spark):
     df = spark.createDataFrame(
         [(Decimal("20.01"), 2), (Decimal("-0.05"), 2), (Decimal("0.00"), 0), (Decimal("1.00"), 3)],
@@ -47,11 +59,11 @@ def test_half_up_mean(spark):
 
 def test_ratio_pct(spark):
     df = spark.createDataFrame(
-        [(Decimal("1.00"), Decimal("3.00")), (Decimal("-2.00"), Decimal("3.00")), (Decimal("1.00"), Decimal("0.00"))],
+        [(Decimal("1.00"), Decimal("3.00")), (Decimal("-2.00"), Decimal("3.00")), (Decimal("1.00"), Decimal("0.00")), (Decimal("9e15"), Decimal("6e15"))],
         "a decimal(18,2), b decimal(18,2)",
     )
     got = [r[0] for r in df.select(half_up_ratio_pct("a", "b")).collect()]
-    assert got == [Decimal("33.33"), Decimal("-66.67"), None]
+    assert got == [Decimal("33.33"), Decimal("-66.67"), None, Decimal("150.00")]
 
 
 def test_growth_skips_gaps_and_zero_base(spark):

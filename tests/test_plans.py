@@ -49,3 +49,8 @@ def test_building_plans_runs_no_job(spark, small_dir):
 def test_unused_dimension_joins_are_pruned(spark, small_dir):
     plan = _plan(queries.customer_behavior_summary(spark, small_dir))
     assert "store_name" not in plan and "product_name" not in plan
+
+
+def test_daily_summary_is_in_date_order(spark, small_dir):
+    days = [r.transaction_date for r in queries.daily_sales_summary(spark, small_dir).collect()]
+    assert days == sorted(days) and len(days) > 300
