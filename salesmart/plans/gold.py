@@ -43,8 +43,9 @@ def sales_enriched(
 
     Each dimension is projected and renamed before its join, and no join
     strategy is forced: Spark broadcasts a dimension only when its measured
-    size is under the broadcast threshold and shuffles otherwise, and adaptive
-    execution splits a skewed fact partition (such as the guest account's).
+    size is under the broadcast threshold and shuffles otherwise.  With stored
+    dimensions, adaptive execution can split a customer with very many sales;
+    with dimensions cleaned in the same plan it cannot.
     Dimensions are unique on their key, so the optimizer drops a join whose
     columns a summary does not use.
     """
