@@ -104,6 +104,12 @@ def half_up_ratio_pct(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.when(d != 0, (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY))
 
 
+def half_up_ratio(num: Column, den: Column) -> Column:
+    """``num / den`` for whole-number decimals, rounded half up to four places; null when ``den`` is 0 or null."""
+    steps = _half_up_quotient(num * F.lit(10_000), F.when(den != 0, den))
+    return (steps.cast("decimal(20,0)") * F.lit(Decimal("0.0001"))).cast("decimal(18,4)")
+
+
 def money_sum(col: ColumnOrName) -> Column:
     """Exact sum of two-place money, returned as ``decimal(18,2)``."""
     return F.sum(to_col(col)).cast(MONEY)

@@ -18,3 +18,13 @@ def require_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         cond = cond & F.col(name).isNotNull()
     return df.where(cond)
+
+
+def splittable_key(df: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that ``df`` is already partitioned by its text column ``key``.
+
+    A table that was just deduplicated joins without a shuffle of its own, but
+    then adaptive execution cannot split a key that holds very many rows of the
+    other table.  For one more shuffle of ``df``, this makes such splits possible.
+    """
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))

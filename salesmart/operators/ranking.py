@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, half_up_ratio_pct
@@ -35,11 +35,8 @@ def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 6
     df = materialize(df)
     v = F.col("_value")
     values = df.select(F.col(measure).alias("_value")).where(v.isNotNull()).distinct()
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = values.select(F.percentile_approx(v, probs, 10_000).alias("e")).scalar()
     # Range 0 holds the largest values: a value's range is the number of edges above it.
-    above = [F.when(edges.getItem(i) > v, 1).otherwise(0) for i in range(len(probs))]
-    ranged = values.withColumn("_range", reduce(operator.add, above, F.lit(0)))
+    ranged = _value_ranges(values, buckets)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(v.desc()))
     )
@@ -57,6 +54,36 @@ def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 6
     return df.join(ranked, df[measure] == F.col("_ranked_value"), "left").drop("_ranked_value")
 
 
+def _value_ranges(values: DataFrame, buckets: int) -> DataFrame:
+    """Add ``_range``: how many of the approximate quantile edges of ``_value`` lie above the row's value."""
+    v = F.col("_value")
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = values.select(F.percentile_approx(v, probs, 10_000).alias("e")).scalar()
+    above = [F.when(edges.getItem(i) > v, 1).otherwise(0) for i in range(len(probs))]
+    return values.withColumn("_range", reduce(operator.add, above, F.lit(0)))
+
+
+def share_below_score(df: DataFrame, measure: str, parts: int, buckets: int = 16) -> Column:
+    """A score for the rows of ``df``: ``1 + floor(parts * k / n)``, where ``k`` of all ``n`` rows have a strictly lower ``measure``.
+
+    ``measure`` holds no nulls.  The limits between scores are exact order
+    statistics: running counts within value ranges, plus the rows of the lower
+    ranges, so no task sorts more than a range.  Finding them runs ``df``'s plan
+    at once; store ``df`` first if that is costly.
+    """
+    v = F.col("_value")
+    counts = _value_ranges(df.groupBy(F.col(measure).alias("_value")).agg(F.count("*").alias("_n")), buckets)
+    sizes = counts.groupBy("_range").agg(F.sum("_n").alias("_rows"))
+    lower = F.coalesce(F.sum("_rows").over(Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_range", lower.alias("_lower"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    upto = F.sum("_n").over(Window.partitionBy("_range").orderBy("_value")) + F.col("_lower")
+    running = counts.join(F.broadcast(offsets), "_range").select("_value", "_all", upto.alias("_upto"))
+    # A row scores above i when at least i / parts of all rows are lower.
+    limits = [F.min(F.when(F.col("_upto") * parts >= F.col("_all") * i, v)) for i in range(1, parts)]
+    passed = [F.when(F.col(measure) > F.lit(limit), 1).otherwise(0) for limit in running.agg(*limits).first()]
+    return reduce(operator.add, passed, F.lit(1))
+
+
 def dense_rank_desc_small(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     """Add the dense rank of ``measure``, highest first, for a table of a few rows.
 

@@ -159,3 +159,40 @@ __all__ = [
     "revenue_reconciliation",
     "unmatched_sales",
 ]
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, missing, blank, NaN and distinct values, and the range.
+
+    Text has a text range and numbers a number range, which leaves out NaN; a
+    column without values has neither.  Equal values are counted together
+    first, so one shuffle of distinct values serves all columns.
+    """
+    return reduce(DataFrame.unionByName, [_profile(name, df) for name, df in tables.items()])
+
+
+def _profile(name: str, df: DataFrame) -> DataFrame:
+    cells, empty = [], []
+    for field, kind in df.dtypes:
+        text, number = (F.col(field), F.lit(None)) if kind == "string" else (F.lit(None), F.col(field))
+        cells.append(F.struct(F.lit(field).alias("column_name"), text.cast("string").alias("text"), number.cast("double").alias("number")))
+        empty.append(F.struct(F.lit(field).alias("column_name")))
+    values = df.select(F.inline(F.array(*cells))).groupBy("column_name", "text", "number").agg(F.count("*").alias("n"))
+    # One row of weight 0 for each column keeps the columns of an empty table.
+    columns = df.sparkSession.range(1).select(F.inline(F.array(*empty)))
+    values = values.union(columns.selectExpr("column_name", "CAST(NULL AS STRING)", "CAST(NULL AS DOUBLE)", "0L"))
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    text, number = F.col("text"), F.col("number")
+    some = text.isNotNull() | number.isNotNull()
+    real = F.when(~F.isnan(number), number)
+    return values.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("row_count"),
+        rows_where(~some).alias("null_count"),
+        rows_where(text.rlike(r"\A[\x20\x09-\x0D]*\z")).alias("blank_count"),
+        rows_where(F.isnan(number)).alias("nan_count"),
+        F.count_if(some).alias("distinct_count"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+        F.min(real).alias("min_number"),
+        F.max(real).alias("max_number"),
+    )

@@ -43,9 +43,9 @@ def sales_enriched(
 
     Each dimension is projected and renamed before its join, and no join
     strategy is forced: Spark broadcasts a dimension only when its measured
-    size is under the broadcast threshold and shuffles otherwise.  With stored
-    dimensions, adaptive execution can split a customer with very many sales;
-    with dimensions cleaned in the same plan it cannot.
+    size is under the broadcast threshold and shuffles otherwise.  Adaptive
+    execution can split a customer with very many sales where the dimensions are
+    stored, or cleaned in the same plan and passed through ``splittable_key``.
     Dimensions are unique on their key, so the optimizer drops a join whose
     columns a summary does not use.
     """
@@ -158,22 +158,24 @@ def product_ranking(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_behavior(enriched: DataFrame) -> DataFrame:
+def customer_behavior(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buying customer: orders, spend, average line value, last purchase and distinct products.
 
-    The guest account is one customer like any other; partial aggregation keeps
-    its many rows from piling up in one task.
+    Sales are summed up before they meet the clean customers, so the guest
+    account joins as one row like any other customer.  Unknown customers have an
+    empty name and no gender or age.
     """
-    agg = enriched.groupBy("customer_id", "customer_name", "gender", "age").agg(
+    agg = sales.groupBy("customer_id").agg(
         orders().alias("orders_count"),
         money_sum("total_amount").alias("total_spent"),
         F.count("total_amount").alias("_lines"),
         F.max("transaction_date").alias("last_purchase_date"),
         F.countDistinct("product_id").alias("unique_products_purchased"),
     )
-    return agg.select(
+    known = customers.select("customer_id", "first_name", "last_name", "gender", "age")
+    return agg.join(known, "customer_id", "left").select(
         "customer_id",
-        "customer_name",
+        full_name("first_name", "last_name").alias("customer_name"),
         "gender",
         "age",
         "orders_count",

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import iso_weekday, month_key, utc_hour
-from salesmart.functions.money import MONEY, half_up_mean, half_up_ratio_pct, money_sum
-from salesmart.operators.ranking import dense_rank_desc, dense_rank_desc_small, previous_value_growth
+from salesmart.functions.money import MONEY, half_up_mean, half_up_ratio, half_up_ratio_pct, money_sum
+from salesmart.operators.ranking import dense_rank_desc, dense_rank_desc_small, previous_value_growth, share_below_score
 from salesmart.plans.gold import orders
+from salesmart.sources.tables import materialize
 
 
 def _units() -> F.Column:
@@ -74,26 +75,37 @@ def sales_channel_monthly(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_state_sales(enriched: DataFrame) -> DataFrame:
-    """Per customer home state: distinct customers, orders, revenue and average line value.
+def _customer_totals(sales: DataFrame, customers: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """Per buying customer: orders, revenue and the given columns of the clean customer, null where unknown.
 
-    ``NA`` holds known customers without a state; null holds unknown customers.
+    Sales are summed up before the join, so the guest account joins as one row.
     """
-    agg = enriched.groupBy("customer_state").agg(
-        F.countDistinct("customer_id").alias("customer_count"),
+    totals = sales.groupBy("customer_id").agg(
         orders().alias("orders_count"),
         money_sum("total_amount").alias("revenue"),
-        F.count("total_amount").alias("_lines"),
+        (F.min("year_month") < F.max("year_month")).alias("repeated"),
     )
-    return agg.select(
-        "customer_state",
-        "customer_count",
-        "orders_count",
-        "revenue",
-        half_up_mean("revenue", "_lines").alias("avg_line_value"),
+    return totals.join(customers.select("customer_id", *columns), "customer_id", "left")
+
+
+def _customer_groups(totals: DataFrame, *keys: str) -> DataFrame:
+    """Customers, orders and revenue per group of customers."""
+    return totals.groupBy(*keys).agg(
+        F.count("customer_id").alias("customer_count"),
+        F.sum("orders_count").alias("orders_count"),
+        money_sum("revenue").alias("revenue"),
     )
 
 
+def customer_state_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer home state: distinct customers, orders, revenue and average line value.
+
+    ``NA`` holds known customers without a state; null holds unknown customers.
+    """
+    states = _customer_groups(_customer_totals(sales, customers, F.col("state").alias("customer_state")), "customer_state")
+    return states.withColumn("avg_line_value", half_up_mean("revenue", "orders_count"))
+
+
 def product_margin(enriched: DataFrame) -> DataFrame:
     """Per catalogue product with sales: revenue, cost at catalogue unit cost, margin and margin percent.
 
@@ -183,33 +195,91 @@ def signup_cohort_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Each sale takes the sign-up date of the clean customer with the same id;
     unknown customers and missing dates form the null month.
     """
-    cohorts = customers.select("customer_id", month_key("signup_date").alias("signup_month"))
-    joined = sales.select("customer_id", "transaction_id", "total_amount").join(
-        cohorts, "customer_id", "left"
-    )
-    return joined.groupBy("signup_month").agg(
-        F.countDistinct("customer_id").alias("customer_count"),
-        orders().alias("orders_count"),
-        money_sum("total_amount").alias("revenue"),
-    )
+    return _customer_groups(_customer_totals(sales, customers, month_key("signup_date").alias("signup_month")), "signup_month")
+
+
+def customer_repeat_rate(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer sign-up month: buying customers, those with sales in more than one month, and their share in percent."""
+    cohorts = _customer_totals(sales, customers, month_key("signup_date").alias("signup_month")).groupBy("signup_month")
+    counted = cohorts.agg(F.count("customer_id").alias("customer_count"), F.count_if("repeated").alias("repeat_customers"))
+    return counted.withColumn("repeat_rate_pct", half_up_ratio_pct("repeat_customers", "customer_count"))
 
 
-def age_band_sales(enriched: DataFrame) -> DataFrame:
+def age_band_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per gender and ten-year age band: distinct customers, orders and revenue.
 
     The band is ``10 * floor(age / 10)`` (37 gives 30, -1 gives -10); null when
     the age is null, as for unknown customers.
     """
     band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("int")
-    return (
-        enriched.withColumn("age_band", band)
-        .groupBy("gender", "age_band")
-        .agg(
-            F.countDistinct("customer_id").alias("customer_count"),
+    return _customer_groups(_customer_totals(sales, customers, "gender", band.alias("age_band")), "gender", "age_band")
+
+
+def customer_rfm_scores(sales: DataFrame) -> DataFrame:
+    """Per buying customer: last purchase, orders and spend, each with a score from 1 to 5.
+
+    The score is ``1 + floor(5 * k / n)``, where ``k`` of all ``n`` customers
+    have a strictly lower value, so 5 is best and equal values score alike.
+    The customer table is stored once, since the score limits take a pass each.
+    """
+    customers = materialize(
+        sales.groupBy("customer_id").agg(
+            F.max("transaction_date").alias("last_purchase_date"),
             orders().alias("orders_count"),
-            money_sum("total_amount").alias("revenue"),
-        )
+            money_sum("total_amount").alias("total_spent"),
+        ),
+        "customers",
+    )
+    measures = {"recency_score": "last_purchase_date", "frequency_score": "orders_count", "monetary_score": "total_spent"}
+    return customers.withColumns({score: share_below_score(customers, measure, 5) for score, measure in measures.items()})
+
+
+def subcategory_cross_sell(enriched: DataFrame) -> DataFrame:
+    """Per pair of subcategories bought by the same customers: buyers of each and of both, and the lift over chance.
+
+    Customers with the same subcategories are counted together before pairs are
+    formed.  A customer's list is never longer than the catalogue's list of
+    subcategories, however many sales they have.
+    """
+    bought = enriched.where("subcategory IS NOT NULL").groupBy("customer_id").agg(F.array_sort(F.collect_set("subcategory")).alias("items"))
+    baskets = bought.groupBy("items").agg(F.count("*").alias("customers"))
+    # A subcategory paired with itself counts its buyers, the pair of nulls counts all customers.
+    firsts = baskets.select("customers", "items", F.explode(F.concat("items", F.array(F.lit(None)))).alias("a"))
+    pairs = firsts.select("customers", "a", F.explode(F.when(F.col("a").isNull(), F.array("a")).otherwise(F.filter("items", lambda b: b >= F.col("a")))).alias("b"))
+    counted = pairs.groupBy("a", "b").agg(F.sum("customers").alias("both"))
+    own = F.when(F.col("a") == F.col("b"), F.col("both"))
+    counted = counted.select(
+        "a",
+        "b",
+        "both",
+        F.max(own).over(Window.partitionBy("a")).alias("customers_a"),
+        F.max(own).over(Window.partitionBy("b")).alias("customers_b"),
+        F.max(F.when(F.col("a").isNull(), F.col("both"))).over(Window.partitionBy()).alias("everyone"),
     )
+    whole = lambda name: F.col(name).cast("decimal(12,0)")
+    lift = half_up_ratio(whole("both") * whole("everyone"), whole("customers_a") * whole("customers_b"))
+    return counted.where("a < b").select(
+        F.col("a").alias("subcategory_a"), F.col("b").alias("subcategory_b"), "customers_a", "customers_b", F.col("both").alias("customers_both"), lift.alias("lift")
+    )
+
+
+def store_weekly_sales(sales: DataFrame) -> DataFrame:
+    """Per store and ISO week: orders, revenue and distinct customers.
+
+    ``iso_year`` is the year the week belongs to: 2024-12-30 is in week 1 of 2025.
+    """
+    day = F.col("transaction_date")
+    weeks = sales.withColumns({"iso_year": F.extract(F.lit("YEAROFWEEK"), day), "iso_week": F.weekofyear(day)})
+    return weeks.groupBy("store_id", "iso_year", "iso_week").agg(
+        orders().alias("orders_count"),
+        money_sum("total_amount").alias("revenue"),
+        F.countDistinct("customer_id").alias("customer_count"),
+    )
+
+
+def basket_size_profile(sales: DataFrame) -> DataFrame:
+    """Per day, sales channel and quantity: sale lines with exactly that quantity, and their units."""
+    return sales.groupBy("transaction_date", "sales_channel", "quantity").agg(F.count("*").alias("line_count"), _units().alias("units_sold"))
 
 
 def discount_sales(sales: DataFrame) -> DataFrame:

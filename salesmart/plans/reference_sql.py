@@ -10,6 +10,8 @@ The small functions below only spell out repeated SQL expressions.
 
 from __future__ import annotations
 
+from salesmart.sources.schemas import RAW_SCHEMAS
+
 
 def squeeze(x: str) -> str:
     """Cut edge spaces, collapse white space runs to one space."""
@@ -203,6 +205,18 @@ def with_silver(select: str) -> str:
     return f"WITH {SILVER}\n{select}"
 
 
+def _profile(table: str, column: str, text: bool) -> str:
+    """Missing, blank, NaN and distinct values and the range of one raw column."""
+    blank = f"count(*) FILTER (WHERE regexp_full_match({column}, '[ \\t\\n\\v\\f\\r]*'))" if text else "0"
+    nan = "0" if text else f"count(*) FILTER (WHERE isnan({column}::DOUBLE))"
+    low, high = ((f"{f}({column}) FILTER (WHERE {'true' if text else f'NOT isnan({column}::DOUBLE)'})") for f in ("min", "max"))
+    ranges = f"{low}, {high}, NULL::DOUBLE, NULL::DOUBLE" if text else f"NULL::VARCHAR, NULL::VARCHAR, {low}::DOUBLE, {high}::DOUBLE"
+    return (
+        f"SELECT '{table}', '{column}', count(*), count(*) - count({column}), {blank}, {nan}, "
+        f"count(DISTINCT {column}), {ranges} FROM {table}"
+    )
+
+
 # Reference statements by query name.
 
 _REV = "sum(total_amount)::DECIMAL(18,2)"
@@ -396,6 +410,43 @@ QUERIES: dict[str, str] = {
         f"""SELECT year_month, sales_channel, {_ORDERS} AS orders_count, {_UNITS} AS units_sold, {_REV} AS revenue
         FROM silver_transactions GROUP BY year_month, sales_channel"""
     ),
+    "customer_repeat_rate": with_silver(
+        f"""SELECT signup_month, count(*) AS customer_count, count(*) FILTER (WHERE months > 1) AS repeat_customers,
+                   {half_up_pct('count(*) FILTER (WHERE months > 1)', 'count(*)')} AS repeat_rate_pct
+            FROM (SELECT t.customer_id, strftime(any_value(c.signup_date), '%Y-%m') AS signup_month,
+                         count(DISTINCT t.year_month) AS months
+                  FROM silver_transactions t LEFT JOIN silver_customers c ON t.customer_id = c.customer_id GROUP BY 1)
+            GROUP BY 1"""
+    ),
+    "customer_rfm_scores": with_silver(
+        f"""SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_purchase_date) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+                   (1 + 5 * (rank() OVER (ORDER BY orders_count) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+                   (1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER ())::INTEGER AS monetary_score
+            FROM (SELECT customer_id, max(transaction_date) AS last_purchase_date, {_ORDERS} AS orders_count,
+                         {_REV} AS total_spent FROM silver_transactions GROUP BY 1)"""
+    ),
+    "subcategory_cross_sell": with_silver(
+        """, bought AS (SELECT DISTINCT customer_id, subcategory FROM sales_enriched WHERE subcategory IS NOT NULL),
+           buyers AS (SELECT subcategory, count(*) AS n FROM bought GROUP BY 1),
+           pairs AS (SELECT a.subcategory AS a, b.subcategory AS b, count(*) AS n FROM bought a
+                     JOIN bought b ON a.customer_id = b.customer_id AND a.subcategory < b.subcategory GROUP BY 1, 2)
+           SELECT a, b, x.n AS customers_a, y.n AS customers_b, p.n AS customers_both,
+                  (((20000 * p.n * (SELECT count(DISTINCT customer_id) FROM bought) + x.n * y.n) // (2 * x.n * y.n))
+                  ::DECIMAL(30,4) / 10000)::DECIMAL(18,4) AS lift
+           FROM pairs p JOIN buyers x ON a = x.subcategory JOIN buyers y ON b = y.subcategory"""
+    ),
+    "store_weekly_sales": with_silver(
+        f"""SELECT store_id, isoyear(transaction_date)::INTEGER AS iso_year, weekofyear(transaction_date)::INTEGER AS iso_week,
+                   {_ORDERS} AS orders_count, {_REV} AS revenue, count(DISTINCT customer_id) AS customer_count
+            FROM silver_transactions GROUP BY 1, 2, 3"""
+    ),
+    "basket_size_profile": with_silver(
+        f"""SELECT transaction_date, sales_channel, quantity, count(*) AS line_count, {_UNITS} AS units_sold
+            FROM silver_transactions GROUP BY 1, 2, 3"""
+    ),
+    "raw_data_profile": " UNION ALL ".join(
+        _profile(table, field.name, field.dataType.typeName() == "string") for table, schema in RAW_SCHEMAS.items() for field in schema
+    ),
     "customer_state_sales": with_silver(
         f"""SELECT customer_state, count(DISTINCT customer_id) AS customer_count, {_ORDERS} AS orders_count,
                {_REV} AS revenue, {half_up_mean('sum(total_amount)', 'count(total_amount)')} AS avg_line_value

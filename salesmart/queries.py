@@ -26,6 +26,7 @@ from salesmart.operators.dedupe import first_per_key
 from salesmart.operators.defaults import fill_defaults as fill
 from salesmart.operators.defaults import impute_mean as impute
 from salesmart.operators.keys import require_keys as require
+from salesmart.operators.keys import splittable_key
 from salesmart.plans import audits, gold, insights, layers, reports, silver
 from salesmart.sources.raw import RawTables
 from salesmart.sources.schemas import TRANSACTIONS
@@ -69,7 +70,7 @@ class Model:
             "daily_sales_summary": (gold.daily_summary, self.sales),
             "monthly_revenue_summary": (gold.monthly_revenue, self.sales),
             "top_selling_products": (gold.product_ranking, self.enriched),
-            "customer_behavior_summary": (gold.customer_behavior, self.enriched),
+            "customer_behavior_summary": (lambda sales: gold.customer_behavior(sales, self.customers), self.sales),
             "store_sales_summary": (gold.store_performance, self.enriched),
         }[name]
         return build(source)
@@ -209,7 +210,10 @@ def silver_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- gold
 
 def sales_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Model.load(spark, raw_dir).enriched
+    """One wide row per clean sale; a product, customer or store with very many sales can be split."""
+    m = Model.load(spark, raw_dir)
+    products, customers, stores = map(splittable_key, (m.products, m.customers, m.stores), ("product_id", "customer_id", "store_id"))
+    return gold.sales_enriched(m.sales, products, customers, stores)
 
 
 def daily_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -222,15 +226,15 @@ def monthly_revenue_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top_selling_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return gold.product_ranking(sales_enriched(spark, raw_dir))
+    return gold.product_ranking(Model.load(spark, raw_dir).enriched)
 
 
 def customer_behavior_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return gold.customer_behavior(sales_enriched(spark, raw_dir))
+    return Model.load(spark, raw_dir).summary("customer_behavior_summary")
 
 
 def store_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return gold.store_performance(sales_enriched(spark, raw_dir))
+    return gold.store_performance(Model.load(spark, raw_dir).enriched)
 
 
 # ---------------------------------------------------------------- reports
@@ -273,11 +277,11 @@ def summary_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --------------------------------------------------------------- insights
 
 def category_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return insights.category_sales(sales_enriched(spark, raw_dir))
+    return insights.category_sales(Model.load(spark, raw_dir).enriched)
 
 
 def region_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return insights.region_sales(sales_enriched(spark, raw_dir))
+    return insights.region_sales(Model.load(spark, raw_dir).enriched)
 
 
 def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -289,11 +293,12 @@ def sales_channel_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_state_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return insights.customer_state_sales(sales_enriched(spark, raw_dir))
+    m = Model.load(spark, raw_dir)
+    return insights.customer_state_sales(m.sales, m.customers)
 
 
 def product_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return insights.product_margin(sales_enriched(spark, raw_dir))
+    return insights.product_margin(Model.load(spark, raw_dir).enriched)
 
 
 def store_daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,7 +333,29 @@ def signup_cohort_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def age_band_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return insights.age_band_sales(sales_enriched(spark, raw_dir))
+    m = Model.load(spark, raw_dir)
+    return insights.age_band_sales(m.sales, m.customers)
+
+
+def customer_repeat_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = Model.load(spark, raw_dir)
+    return insights.customer_repeat_rate(m.sales, m.customers)
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.customer_rfm_scores(silver_transactions(spark, raw_dir))
+
+
+def subcategory_cross_sell(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.subcategory_cross_sell(Model.load(spark, raw_dir).enriched)
+
+
+def store_weekly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.store_weekly_sales(silver_transactions(spark, raw_dir))
+
+
+def basket_size_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.basket_size_profile(silver_transactions(spark, raw_dir))
 
 
 def discount_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -345,6 +372,10 @@ def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- audits
 
+def raw_data_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.column_profile(_raw(spark, raw_dir).as_dict())
+
+
 def unmatched_sales_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = Model.load(spark, raw_dir)
     return audits.unmatched_sales(m.sales, m.products, m.customers, m.stores)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.dedupe import first_per_key
 from salesmart.operators.defaults import fill_defaults, impute_mean
 from salesmart.operators.keys import require_keys
-from salesmart.operators.ranking import dense_rank_desc, dense_rank_desc_small
+from salesmart.operators.ranking import dense_rank_desc, dense_rank_desc_small, share_below_score
 
 NAN = float("nan")
 
@@ -100,3 +100,12 @@ def test_dense_rank_matches_brute_force(spark):
     expected = {k: (distinct.index(v) + 1 if v is not None else None) for k, v in rows}
     got = {r.k: r.r for r in dense_rank_desc(df, "v", "r", buckets=16).collect()}
     assert got == expected
+
+
+def test_scores_by_share_below(spark):
+    rows = spark.createDataFrame([(v,) for v in (10, 20, 20, 20, 50)], "v int")
+    assert sorted(map(tuple, rows.select("v", share_below_score(rows, "v", 5)).collect())) == [(10, 1), (20, 2), (20, 2), (20, 2), (50, 5)]
+    many = spark.range(1000).selectExpr("id % 333 AS v")
+    for v, score in many.select("v", share_below_score(many, "v", 5)).distinct().collect():
+        below = sum(x % 333 < v for x in range(1000))
+        assert score == 1 + 5 * below // 1000

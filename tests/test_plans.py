@@ -54,3 +54,24 @@ def test_unused_dimension_joins_are_pruned(spark, small_dir):
 def test_daily_summary_is_in_date_order(spark, small_dir):
     days = [r.transaction_date for r in queries.daily_sales_summary(spark, small_dir).collect()]
     assert days == sorted(days) and len(days) > 300
+
+
+def test_a_customer_with_very_many_sales_is_split(spark, mid_dir):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        wide = queries.sales_enriched(spark, mid_dir)
+        wide.collect()
+        assert "skew=true" in _plan(wide)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
