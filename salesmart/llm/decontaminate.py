@@ -1,11 +1,12 @@
 """Benchmark decontamination: find passages of benchmark items in documents.
 
-Windows nearly as long as an item are reduced to 64-bit SimHash fingerprints,
-for every place in an item and on a regular grid over each document; the grid is
-close enough that any copy of an item contains a whole window of it.  Items are
-looked up by blocks of the fingerprint: with one block more than ``RADIUS``,
-every item fingerprint within that Hamming distance shares a block with the
-window.  The words around each hit are then compared with the item exactly.
+The words from every place of an item and of a document, as many as a shingle
+has, are reduced to 64-bit SimHash fingerprints.  A copy has at least one shingle
+of its item unchanged, so wherever it was edited, one of its windows has the
+fingerprint of an item's window.  Items are looked up by blocks of the
+fingerprint: with one block more than ``RADIUS``, every item fingerprint within
+that Hamming distance shares a block with the window.  Where the windows found
+could make up a copy, the words around them are compared with the item exactly.
 """
 
 from __future__ import annotations
@@ -18,16 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from salesmart.llm.words import shingles, text_blocks, word_hashes
+from salesmart.llm.words import shingles, text_blocks, word_hashes, word_runs
 
-#: Bits in which a copy's fingerprint may differ; least weighted share of an item's shingles that a copy holds.
+#: Bits in which the fingerprints of windows may differ; least weighted share of an item's shingles that a copy holds.
 RADIUS, SIMILARITY = 3, 0.75
-#: Window length as a share of the shortest item of a length class; each class ends at so many times its start.
-WINDOW, CLASS = 0.6, 1.3
+#: Words in a shingle, and in a window; shorter items are one shingle.
+SHINGLE = 5
 #: Items that are held in memory at once; larger benchmarks take one pass for each block of them.
 ITEMS = 50_000
-#: Longest window in words.
-LONGEST = 30_000
 FOUND = "array<struct<item_id:bigint,first_word:bigint,similarity:double>>"
 
 
@@ -64,59 +63,64 @@ def _search(docs: DataFrame, index: _Index, text: str) -> DataFrame:
     return searched.withColumn("leaks", F.concat("leaks", "more leaks")).drop("more leaks")
 
 
-def _fingerprints(words: np.ndarray, windows: list[tuple[np.ndarray, int]]) -> list[np.ndarray]:
-    """SimHashes for each (ascending starts, length): of the ``length`` words from each start."""
-    found = [np.zeros(len(starts), np.uint64) for starts, _ in windows]
-    # Four bits of each word are summed at a time, each in 16 bits of its own: windows stay below 2 ** 15 words,
-    # so the difference of two running sums holds a window's four counts, even after an overflow.
+def _fingerprints(words: np.ndarray, length: int) -> np.ndarray:
+    """SimHash of the ``length`` words from each place."""
+    found = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    # Four bits of each word are summed at a time, each in 16 bits of its own.
     lanes = np.uint64(0x0001000100010001)
-    sums = np.zeros(len(words) + 1, np.uint64)
     for shift in map(np.uint64, range(16)):
-        np.cumsum(words >> shift & lanes, out=sums[1:])
-        for prints, (starts, length) in zip(found, windows):
-            most = (sums[starts + length] - sums[starts] + lanes * np.uint64(0x7FFF - length // 2)) >> np.uint64(15)
-            prints |= (most & lanes) << shift
+        bits = words >> shift & lanes
+        most = np.full(len(found), lanes * np.uint64(0x7FFF - length // 2))
+        for i in range(length):
+            most += bits[i : i + len(found)]
+        found |= (most >> np.uint64(15) & lanes) << shift
     return found
 
 
 class _Index:
-    """Fingerprints of all windows of a block of items, by length class, and the items' shingles."""
+    """Fingerprints of all windows of a block of items, by window length, and the items' shingles."""
 
     def __init__(self, rows: list) -> None:
         self.items = []
         for item, text in rows:
             _, data, offsets = next(text_blocks(pa.array([text])))
             if len(words := word_hashes(data, offsets)[0]):
-                self.items.append((item, words, shingles(words)))
+                self.items.append((item, words, shingles(words, SHINGLE)))
         used, times = np.unique(np.concatenate([s for _, _, s in self.items] or [np.zeros(0, np.uint64)]), return_counts=True)
         self.weights = [1 / times[np.searchsorted(used, s)] for _, _, s in self.items]
-        lengths = np.array([len(w) for _, w, _ in self.items], int)
-        self.classes, low = [], 0
-        while (longer := lengths[lengths > low]).size:
-            least = int(longer.min())
-            low = int(least * CLASS)
-            window = min(LONGEST, int(least * WINDOW) if least > 8 else least)
-            members = np.flatnonzero((lengths >= least) & (lengths <= low))
-            places = [np.arange(lengths[i] - window + 1) for i in members]
-            prints = np.concatenate([_fingerprints(self.items[i][1], [(p, window)])[0] for i, p in zip(members, places)])
-            owner, place = np.repeat(members, [len(p) for p in places]), np.concatenate(places)
-            self.classes.append((window, least - window + 1, prints, owner, place, [_Block(prints, b) for b in range(RADIUS + 1)]))
+        # Shingles are numbered through all items; each has a share of its item's weight.
+        self.shares = np.concatenate([w / w.sum() for w in self.weights] or [np.zeros(0)])
+        begin = np.cumsum([0, *(len(s) for _, _, s in self.items)])
+        windows = np.array([min(SHINGLE, len(w)) for _, w, _ in self.items], int)
+        self.windows = []
+        for window in np.unique(windows).tolist():
+            members = np.flatnonzero(windows == window)
+            prints = np.concatenate([_fingerprints(self.items[i][1], window) for i in members])
+            shingle = np.concatenate([begin[i] + np.searchsorted(self.items[i][2], word_runs(self.items[i][1], SHINGLE)) for i in members])
+            places = [np.arange(len(self.items[i][1]) - window + 1) for i in members]
+            owner = np.repeat(members, [len(p) for p in places])
+            self.windows.append((window, prints, owner, np.concatenate(places), shingle, [_Block(prints, b) for b in range(RADIUS + 1)]))
 
     def search(self, words: np.ndarray, first: np.ndarray) -> list[list[dict]]:
         """The leaks of each text; ``first`` holds the index of each text's first word, then the end."""
         best: list[dict] = [{} for _ in first[1:]]
-        grids = []
-        for window, step, *_ in self.classes:
-            starts = np.arange(0, len(words) - window + 1, step)
-            grids.append((starts[starts + window <= first[np.searchsorted(first, starts, "right")]], window))
-        for (starts, _), seen, (_, _, prints, owner, place, blocks) in zip(grids, _fingerprints(words, grids), self.classes):
-            hits = []
+        text_of = np.repeat(np.arange(len(best)), np.diff(first))
+        for window, prints, owner, place, shingle, blocks in self.windows:
+            seen, hits = _fingerprints(words, window), []
             for block in blocks:
                 at, entry = block.lookup(seen)
                 near = np.bitwise_count(seen[at] ^ prints[entry]) <= RADIUS
-                at, entry = at[near], entry[near]
-                hits.append(np.stack([np.searchsorted(first, starts[at], "right") - 1, owner[entry], starts[at] - place[entry]], axis=1))
-            for text, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
+                hits.append(np.stack([at[near], entry[near]]))
+            at, entry = np.concatenate(hits, axis=1)
+            inside = text_of[at] == text_of[at + window - 1]
+            at, entry = at[inside], entry[inside]
+            # Shingles found anywhere in a text must be enough for a copy before places are compared.
+            pair = text_of[at] * len(self.items) + owner[entry]
+            _, once = np.unique(text_of[at] * len(self.shares) + shingle[entry], return_index=True)
+            pairs, number = np.unique(pair, return_inverse=True)
+            enough = np.bincount(number[once], self.shares[shingle[entry[once]]], len(pairs)) >= SIMILARITY - 1e-9
+            at, entry = at[enough[number]], entry[enough[number]]
+            for text, item, start in np.unique(np.stack([text_of[at], owner[entry], at - place[entry]], axis=1), axis=0).tolist():
                 self._compare(best[text], item, start, words, int(first[text]), int(first[text + 1]))
         return [[leak for _, leak in x.values()] for x in best]
 
@@ -127,7 +131,7 @@ class _Index:
         # A few more words on either side make up for words that the copy lacks or adds.
         room = len(own) // 8
         part = words[max(low, start - room) : min(high, start + len(own) + room)]
-        there = np.isin(wanted, shingles(part, min(5, len(own))))
+        there = np.isin(wanted, shingles(part, min(SHINGLE, len(own))))
         share = float(self.weights[item][there].sum() / self.weights[item].sum())
         # Of places a few words apart, the one where most words stand in line with the item is the copy's start.
         line = words[begin : min(high, start + len(own))]

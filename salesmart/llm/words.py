@@ -79,12 +79,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPAC
     return np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge))
 
 
-def shingles(words: np.ndarray, k: int = 5) -> np.ndarray:
-    """Sorted hashes of one text's distinct runs of ``k`` words; fewer words make one run, none make none."""
+def word_runs(words: np.ndarray, k: int = 5) -> np.ndarray:
+    """Hash of the ``k`` words from each place of one text; fewer words make one run, none make none."""
     if not len(words):
         return words
     n = min(k, len(words))
     runs = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         runs += words[i : i + len(runs)] * _PLACE[i]
-    return np.unique(mix(runs))
+    return mix(runs)
+
+
+def shingles(words: np.ndarray, k: int = 5) -> np.ndarray:
+    """Sorted hashes of one text's distinct runs of ``k`` words."""
+    return np.unique(word_runs(words, k))

@@ -104,6 +104,26 @@ def test_benchmark_copies_are_found_at_any_place(spark):
     assert decontaminate.add_leaks(frame(spark, ODD), benchmark.where("item_id = 50")).where("size(leaks) = 0").count() == len(ODD)
 
 
+@pytest.mark.parametrize("edit", ["changed", "added", "missing"])
+def test_edited_benchmark_copies_are_found(spark, edit):
+    # Made-up items and copies; every copy still holds 75 % of its item's shingles.
+    random = np.random.default_rng(8)
+    items = [[f"w{random.integers(3000)}" for _ in range(n)] for n in (26, 33, 41, 48, 56, 70) for _ in range(5)]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        for edits in range(1, 4):
+            copy = list(item)
+            for place in sorted(random.choice(np.arange(1, len(item) - 1), edits, replace=False), reverse=True):
+                copy[place : place + (edit != "added")] = [] if edit == "missing" else [f"new{place}"]
+            runs = lambda words: {tuple(words[j : j + 5]) for j in range(len(words) - 4)}
+            if len(runs(item) & runs(copy)) >= 0.75 * len(runs(item)):
+                docs.append((10 * i + edits, " ".join([*(f"x{j}" for j in range(i)), *copy, *(f"y{j}" for j in range(9))])))
+                expected.add((10 * i + edits, i))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.add_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).select("doc_id", F.inline("leaks"))
+    assert len(expected) > 50 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_mix_meets_targets_and_shares_blocks(spark):
     rows = [(i, "w " * (i % 40), s) for i, s in enumerate((["a"] * 900 + ["b"] * 300 + ["c"] * 100 + [None] * 200))]
     sized = materialize(frame(spark, rows).select("doc_id", "source", F.regexp_count("text", F.lit("w")).cast("long").alias("size")))
