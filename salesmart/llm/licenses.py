@@ -3,8 +3,9 @@
 Every run of ``GRAM`` words of a text is joined with the places at which it
 stands in a template.  A copy's hits share the same distance between text and
 template place, its diagonal; a word more or less moves the rest of a copy to a
-neighbouring diagonal.  Hits are counted by diagonal, neighbours merged, and a
-span counts as a notice when enough of its template was hit.
+neighbouring diagonal.  Hits are gathered by diagonal and joined with those of
+the next few.  Such a span counts as a notice when enough different places of
+its template were hit, in the template's order.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ NOTICES = (
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
 )
-#: Share of a notice's word runs that a copy holds, and words by which its diagonals may differ.
+#: Share of a notice's word runs that a copy holds, and words by which each missing run may move the rest.
 SHARE, DRIFT = 0.75, 2
 #: Everything in ASCII but digits and lower-case letters stands between words.
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,6 +50,24 @@ def template_places(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "template int, place int, places int, first string, second string, label string, phrase boolean")
 
 
+def places_in_order(span: Column, places: Column) -> Column:
+    """Most template places that a span's text has in the template's order.
+
+    ``span`` is an array of (diagonal, hit), where bit p of ``hit`` stands for
+    place p.  Going through the hits by their word in the text, the array built
+    holds at n the lowest place that can end n + 1 places in order.
+    """
+    there = lambda x: F.filter(F.sequence(F.lit(0), places - 1), lambda p: F.getbit(x["hit"], p) == 1)
+    # Of places hit by the same word the last comes first, so only one of them counts.
+    hits = F.array_sort(F.flatten(F.transform(span, lambda x: F.transform(there(x), lambda p: F.struct((x["diagonal"] + p).alias("at"), (-p).alias("back"))))))
+
+    def add(ends: Column, hit: Column) -> Column:
+        place = -hit["back"]
+        return F.concat(F.filter(ends, lambda e: e < place), F.array(place), F.slice(F.filter(ends, lambda e: e >= place), 2, 64))
+
+    return F.size(F.aggregate(hits, F.expr("CAST(array() AS array<int>)"), add))
+
+
 def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: id and what its text says about licenses.
 
@@ -72,13 +91,19 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         "id", "version", "template", "places", "label", "phrase", "place", (F.col("at") - F.col("place")).cast("long").alias("diagonal")
     )
     whose = ["id", "version", "template", "places", "label", "phrase"]
-    votes = hits.distinct().groupBy(*whose, "diagonal").agg(F.count("*").alias("votes"))
+    # A template has fewer than 64 places, so one number holds those hit.
+    lines = hits.groupBy(*whose, "diagonal").agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), F.col("place"))).alias("hit"))
+    phrases = lines.where("phrase AND bit_count(hit) = places").select(*whose, "diagonal", F.col("places").alias("votes"))
 
-    order = W.partitionBy(*whose).orderBy("diagonal")
-    spans = votes.where("NOT phrase").withColumn("new", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True)).cast("int"))
-    spans = spans.withColumn("span", F.sum("new").over(order)).groupBy(*whose, "span").agg(F.min("diagonal").alias("diagonal"), F.least(F.sum("votes"), F.col("places")).alias("votes"))
-    spans = spans.where(F.col("votes") >= SHARE * F.col("places")).drop("span")
-    found = votes.where("phrase AND votes = places").unionByName(spans)
+    # Each span begins at one diagonal and holds those after it that the same copy can reach.
+    longest = max(len(text.split()) for text, _ in NOTICES) - 1
+    following = W.partitionBy(*whose).orderBy("diagonal").rangeBetween(0, DRIFT * max(1, int(longest * (1 - SHARE))))
+    spans = lines.where("NOT phrase").withColumns({"together": F.bit_or("hit").over(following), "span": F.collect_list(F.struct("diagonal", "hit")).over(following)})
+    spans = spans.where(F.bit_count("together") >= SHARE * F.col("places"))
+    reach = F.lit(DRIFT) * F.greatest(F.lit(1), F.floor(F.col("places") * (1 - SHARE)))
+    span = F.filter("span", lambda x: x["diagonal"] - F.col("diagonal") <= reach)
+    spans = spans.select(*whose, "diagonal", places_in_order(span, F.col("places")).alias("votes")).where(F.col("votes") >= SHARE * F.col("places"))
+    found = phrases.unionByName(spans)
 
     base = F.when(F.col("phrase"), F.col("diagonal"))
     joined = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")

@@ -79,6 +79,22 @@ def test_licenses_match_word_search(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
 
 
+def test_notices_need_their_words_in_order(spark):
+    rows = [
+        (1, "4.0 4.0 4.0 4.0 4.0"),
+        (2, "2.0 " * 6),
+        (3, "4 0 nc 4 by nc cc by under cc licensed under"),
+        (4, "licensed under really cc by nc 4 0"),
+        (5, "permission is hereby x granted free of charge y y to any person obtaining a z copy of this software"),
+        (6, "version 2.0 2.0 2.0 licensed under the Apache License, version 2.0 2.0"),
+    ]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(frame(spark, rows)).collect()}
+    assert found[1] == found[2] == found[3] == ("", 0.0)
+    assert found[4] == ("cc-by-nc", pytest.approx(5 / 6))
+    assert found[5] == ("mit", pytest.approx(12 / 15))
+    assert found[6] == ("apache", 1.0)
+
+
 def test_fingerprints_follow_edits(spark):
     random = np.random.default_rng(3)
     text = " ".join(f"w{random.integers(10**6)}" for _ in range(400))
