@@ -84,6 +84,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited copy ends in the beginning of the next document instead of its
     own last quarter.  match is the closest earlier document that shares a band.
+    A document without an id has no next one: it gets n_chars and fingerprint,
+    and null in all other columns.
     """
     docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(fingerprints.add_fingerprints(docs), "doc_id", ["text", "fingerprint"])
@@ -97,7 +99,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     matches = fingerprints.match_bands(rows).withColumnRenamed("likeness", "match_likeness")
     rows = rows.withColumns({"near_edited": near("edited_fingerprint"), "near_next": near("next")})
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "match", "match_likeness"]
-    return rows.join(matches, "doc_id", "left").select(columns)
+    unnumbered = fingerprints.add_fingerprints(docs.where("doc_id IS NULL")).select("doc_id", size.cast("long").alias("n_chars"), "fingerprint")
+    return rows.join(matches, "doc_id", "left").select(columns).unionByName(unnumbered, allowMissingColumns=True)
 
 
 def with_next(rows: DataFrame, id: str, columns: list[str], width: int = 1000) -> DataFrame:

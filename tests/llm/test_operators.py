@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, fingerprints, jaccard, language, language_model, licenses, mixing, recurrent, token_counts, toxicity, warc
+from salesmart.llm import decontaminate, fingerprints, jaccard, language, language_model, licenses, mixing, queries, recurrent, token_counts, toxicity, warc
 from salesmart.llm.components import components
 from salesmart.sources.tables import materialize, work_root
 
@@ -109,6 +109,17 @@ def test_fingerprints_follow_edits(spark):
     assert {(r.doc_id, r.match) for r in matches.collect()} == {(21, 20), (22, 20)}
 
 
+def test_documents_without_id_keep_their_fingerprint(spark, scratch):
+    rows = [(1, PROSE), (2, "another short text"), (None, PROSE), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.edited_fingerprints(spark, scratch).collect()
+    assert sorted(r.doc_id for r in found if r.doc_id) == [1, 2]
+    own = next(r.fingerprint for r in found if r.doc_id == 1)
+    unnumbered = [r for r in found if r.doc_id is None]
+    assert {(r.n_chars, r.fingerprint) for r in unnumbered} == {(len(PROSE), own), (0, "")}
+    assert all(r.edited_sha256 is r.near_next is r.match is None for r in unnumbered)
+
+
 def test_benchmark_copies_are_found_at_any_place(spark):
     random = np.random.default_rng(4)
     text = lambda n: " ".join(f"w{random.integers(3000)}" for _ in range(n))
