@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, fingerprints, jaccard, language, language_model, licenses, mixing, token_counts, toxicity, warc
+from salesmart.llm import decontaminate, fingerprints, hard_negatives, jaccard, language, language_model, licenses, mixing, prefix_trie, quality, token_counts, toxicity, warc
 from salesmart.sources.tables import materialize, work_root
 
 #: A word for sizes: a run of anything but ASCII white space.
@@ -174,3 +174,43 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scores = language_model.score_documents(docs)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, once those of a group of twenty ids share up to three first turns."""
+    lists = materialize(prefix_trie.turn_lists(read(spark, folder, "conversations")), "turns")
+    return prefix_trie.prefix_trie(share_openings(lists))
+
+
+def share_openings(lists: DataFrame, group: int = 20, most: int = 3) -> DataFrame:
+    """Give each conversation the first turns of its group's first one, in place of as many of its own.
+
+    The number of turns, 0 to ``most``, follows from the CRC-32 of its id.  A
+    group without its first conversation, or with a shorter one, has fewer to give.
+    """
+    id, shared = F.col("conv_id"), id_remainder(F.col("conv_id"), most + 1).cast("int")
+    openings = lists.where(id % group == 0).select(id.alias("group"), F.slice("turns", 1, most).alias("opening"))
+    own = F.slice("turns", shared + 1, F.size("turns"))
+    turns = F.concat(F.coalesce(F.slice("opening", F.lit(1), shared), F.slice("turns", 1, 0)), own)
+    return lists.withColumn("group", id - id % group).join(openings, "group", "left").select("conv_id", turns.alias("turns"))
+
+
+def label_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector first moves to the next of ten labels."""
+    id, label = F.col("vec_id"), F.col("label")
+    rows = read(spark, folder, "embeddings").select(
+        id.alias("id"),
+        F.when(id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        F.col("embedding").alias("vector"),
+        (id % 50 == 0).alias("anchor"),
+    )
+    return hard_negatives.mine_hard_negatives(rows)
+
+
+def quality_scores(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    docs = read(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labelled = docs.where("NOT held_out").join(read(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    scores = quality.score_quality(docs, quality.fit_quality(labelled)).drop("text")
+    return scores.withColumn("predicted", (F.col("score") >= least).cast("int"))

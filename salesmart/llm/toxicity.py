@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.llm.words import PUNCTUATION, span_hashes, text_blocks, word_spans
+from salesmart.sources.tables import materialize
 
 #: Labelled texts that the model is fitted on at most, and bits of a word's feature number.
 SAMPLE_ROWS, FEATURE_BITS = 8_000, 20
@@ -73,17 +74,26 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", grade: str = "grade")
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["words", "grade"])
 
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    chosen = rows.where(place < 1_000_003 * part).mapInArrow(features, "words array<int>, grade int").toPandas()
-    grades = chosen.grade.to_numpy()
-    if not len(grades) or grades.min() == grades.max():
+    chosen = materialize(rows.where(place < 1_000_003 * part).mapInArrow(features, "words array<int>, grade int"), "features")
+    texts, lowest, highest, share = chosen.agg(F.count("*"), F.min("grade"), F.max("grade"), F.avg((F.col("grade") > 0).cast("int"))).first()
+    if not texts or lowest == highest:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS), np.array([30.0]))
-    text_of = np.repeat(np.arange(len(chosen)), chosen.words.map(len))
-    word = np.concatenate(chosen.words.to_numpy())
-    # A word that is hardly commoner in toxic texts than in others can't outweigh the penalty.
-    toxic = grades > 0
-    pull = np.bincount(word, (toxic - toxic.mean())[text_of], 1 << FEATURE_BITS) / len(grades)
-    telling = np.abs(pull)[word] > PENALTY / 2
-    text_of, word = text_of[telling], word[telling]
+    # A word that is hardly commoner in toxic texts than in others can't outweigh the penalty, so it stays in Spark.
+    pull = F.abs(F.sum((F.col("grade") > 0).cast("int") - F.lit(share))) / texts
+    telling = chosen.select(F.explode("words").alias("word"), "grade").groupBy("word").agg(pull.alias("pull")).where(F.col("pull") > PENALTY / 2)
+    telling = telling.select("word").toArrow()["word"].to_numpy()
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0)
+            kept = np.isin(words.flatten().to_numpy(), telling)
+            offsets = np.concatenate(([0], np.cumsum(kept)))[words.offsets.to_numpy() - words.offsets[0].as_py()].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, words.flatten().filter(pa.array(kept))), batch.column(1)], batch.schema.names)
+
+    found = chosen.mapInArrow(told, chosen.schema).toArrow()
+    grades, words = found["grade"].to_numpy(), found["words"].combine_chunks()
+    text_of = np.repeat(np.arange(len(grades)), np.diff(words.offsets.to_numpy()))
+    word = words.flatten().to_numpy()
     if grades.max() == 1:
         model = _fit(text_of, word, grades)
         scores = np.bincount(text_of, model.weights[word], len(grades))
