@@ -9,49 +9,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, half_up_ratio_pct
-from salesmart.sources.tables import materialize
 
 
-def dense_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = 64) -> DataFrame:
+def dense_rank_desc(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``measure``, highest first.
 
     Equal values share a rank and ranks have no gaps (30, 30, 10 give 1, 1, 2);
-    a null measure gets a null rank.  ``df`` is first checkpointed to the
-    session's checkpoint folder (this runs its plan once), since the steps
-    below read it several times.  The rank is then computed without sending all
-    rows to one task:
-
-    1. the distinct values of ``measure`` are split into ``buckets`` value
-       ranges whose edges are approximate quantiles of those values, found by a
-       scalar subquery and fixed for the rest of the query;
-    2. each range is ranked on its own (a window partitioned by range);
-    3. each range's offset is the number of distinct values in the ranges
-       above it, a running sum over at most ``buckets`` rows;
-    4. the ranked values are joined back on ``measure``.
-
-    The quantile edges only balance the ranges; the ranks are exact whatever
-    the edges are.
+    a null measure gets a null rank.  Rows are dealt out by ranges of values
+    that are fixed beforehand, 64 between a number and its double, and ranked
+    within their range.  The number of different values in all higher ranges is
+    then added, a running sum over a few thousand ranges at most.  So no task
+    sorts all rows, and building the plan runs no job.
     """
-    df = materialize(df)
-    v = F.col("_value")
-    values = df.select(F.col(measure).alias("_value")).where(v.isNotNull()).distinct()
-    # Range 0 holds the largest values: a value's range is the number of edges above it.
-    ranged = _value_ranges(values, buckets)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(v.desc()))
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_range", "_offset")
-    ranked = local.join(F.broadcast(offsets), "_range").select(
-        v.alias("_ranked_value"), (F.col("_local") + F.col("_offset")).cast("int").alias(rank_col)
-    )
-    return df.join(ranked, df[measure] == F.col("_ranked_value"), "left").drop("_ranked_value")
+    steps = F.floor(F.log2(F.abs(F.col(measure).cast("double")) + 1) * 64)
+    ranged = df.withColumn("_range", F.when(F.col(measure) < 0, -steps).otherwise(steps))
+    order = Window.partitionBy("_range").orderBy(F.desc(measure))
+    higher = F.sum("_values").over(Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1))
+    sizes = ranged.where("_range IS NOT NULL").groupBy("_range").agg(F.countDistinct(measure).alias("_values"))
+    offsets = sizes.select("_range", F.coalesce(higher, F.lit(0)).alias("_higher"))
+    local = ranged.withColumn("_local", F.dense_rank().over(order))
+    ranked = local.join(F.broadcast(offsets), "_range", "left")
+    return ranked.select(*df.columns, (F.col("_local") + F.col("_higher")).cast("int").alias(rank_col))
 
 
 def _value_ranges(values: DataFrame, buckets: int) -> DataFrame:

@@ -18,34 +18,76 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def unmatched_ids(sales: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame) -> list[DataFrame]:
+    """For products, customers and stores: each sold id without a clean row, with its sales and their revenue.
+
+    An id is unmatched when no clean row has an exactly equal one, so lower-case
+    or padded ids count as unmatched.  Sales are summed up by id first, so an id
+    with very many sales meets the other table as one row.
+    """
+    parts = []
+    for name, key, known in (("product", "product_id", products), ("customer", "customer_id", customers), ("store", "store_id", stores)):
+        sold = sales.groupBy(key).agg(F.count("*").alias("sales_count"), money_sum("total_amount").alias("revenue"))
+        missing = sold.join(known.select(key), key, "left_anti")
+        parts.append(missing.select(F.lit(name).alias("dimension"), F.col(key).alias("unmatched_id"), "sales_count", "revenue"))
+    return parts
+
+
 def unmatched_sales(
     sales: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """Per dimension: clean sales whose key matches no clean dimension row.
 
-    A key is unmatched when no dimension row has an exactly equal id, so
-    lower-case or padded ids count as unmatched.  Each of product, customer and
-    store gets a row, with zeros when every sale matched.  The check is an
-    anti join, which Spark broadcasts when the dimension is small and shuffles
-    otherwise.
+    Each of product, customer and store gets a row, with zeros when every sale
+    matched.
     """
     parts = []
-    for name, key, dim in (
-        ("product", "product_id", products),
-        ("customer", "customer_id", customers),
-        ("store", "store_id", stores),
-    ):
-        missing = sales.select(key, "total_amount").join(dim.select(key), key, "left_anti")
+    for name, missing in zip(("product", "customer", "store"), unmatched_ids(sales, products, customers, stores)):
         parts.append(
             missing.agg(
-                F.count(F.lit(1)).alias("unmatched_sales"),
-                F.coalesce(money_sum("total_amount"), F.lit(0).cast(MONEY)).alias("unmatched_revenue"),
-                F.countDistinct(key).alias("unmatched_keys"),
+                F.coalesce(F.sum("sales_count"), F.lit(0)).alias("unmatched_sales"),
+                F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY)).alias("unmatched_revenue"),
+                F.count("*").alias("unmatched_keys"),
             ).select(F.lit(name).alias("dimension"), "*")
         )
     return _union(parts)
 
 
+def suggest_ids(sales: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+    """For each unmatched id, the known id that is one edit away, if there is exactly one.
+
+    An edit adds, leaves out or replaces one character.  Two ids are one edit
+    apart if one is the other without a character, or if both are equal without
+    the character at the same place.  So both sides list their ids with each
+    character left out, and an ordinary equi-join finds all neighbours.
+    """
+    parts = []
+    known = (products.select("product_id"), customers.select("customer_id"), stores.select("store_id"))
+    for missing, ids in zip(unmatched_ids(sales, products, customers, stores), known):
+        left = _with_gaps(missing.select("unmatched_id"), whole="known longer", shorter="known shorter")
+        right = _with_gaps(ids.toDF("known_id"), whole="known shorter", shorter="known longer")
+        near = left.join(right, ["form", "text"]).select("unmatched_id", "known_id").distinct()
+        near = near.groupBy("unmatched_id").agg(F.count("*").alias("near_ids"), F.min("known_id").alias("first_id"))
+        parts.append(missing.join(near, "unmatched_id", "left"))
+    only = F.when(F.col("near_ids") == 1, F.col("first_id"))
+    return _union(parts).select("dimension", "unmatched_id", "sales_count", "revenue", F.coalesce("near_ids", F.lit(0)).alias("near_ids"), only.alias("suggested_id"))
+
+
+def _with_gaps(ids: DataFrame, whole: str, shorter: str) -> DataFrame:
+    """Add (form, text): the id itself, and without each character in turn, once for its place and once for any place.
+
+    ``whole`` names the form in which the id itself meets the other side's
+    shortened ids, ``shorter`` that of its shortened ids.
+    """
+    id = F.col(ids.columns[0])
+    without = lambda i: F.concat(F.substring(id, F.lit(1), i - 1), F.substring(id, i + 1, F.char_length(id)))
+    places = F.when(F.char_length(id) > 0, F.sequence(F.lit(1), F.char_length(id))).otherwise(F.array().cast("array<int>"))
+    form = lambda name, text: F.struct(name.alias("form"), text.alias("text"))
+    same_place = F.transform(places, lambda i: form(i.cast("string"), without(i)))
+    any_place = F.transform(places, lambda i: form(F.lit(shorter), without(i)))
+    return ids.select(id, F.inline(F.concat(F.array(form(F.lit(whole), id)), same_place, any_place)))
+
+
 def rejected_sales(transactions: DataFrame) -> DataFrame:
     """Every raw sale row that cleaning does not keep, once per occurrence, with the reason.
 

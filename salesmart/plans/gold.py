@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, half_up_mean, money_sum
 from salesmart.functions.text import full_name
-from salesmart.operators.ranking import dense_rank_desc, previous_value_growth
+from salesmart.operators.ranking import dense_rank_desc, dense_rank_desc_small, previous_value_growth
 
 
 def orders() -> F.Column:
@@ -158,6 +158,12 @@ def product_ranking(enriched: DataFrame) -> DataFrame:
     )
 
 
+def best_products(enriched: DataFrame, rows: int = 10) -> DataFrame:
+    """The first ``rows`` of ``product_ranking`` by revenue, then id; no other product is ranked."""
+    order = F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()
+    return dense_rank_desc_small(product_totals(enriched).orderBy(*order).limit(rows), "total_revenue", "sales_rank")
+
+
 def customer_behavior(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buying customer: orders, spend, average line value, last purchase and distinct products.
 

@@ -318,3 +318,33 @@ def approx_line_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("_q")[0].cast(MONEY).alias("median_line_value"),
         F.col("_q")[1].cast(MONEY).alias("p90_line_value"),
     )
+
+
+def customer_sketches(sales: DataFrame) -> DataFrame:
+    """Per day and store: a sketch of the distinct customers, which can be merged with any others.
+
+    A sketch holds up to 16,384 hashes; below that it counts exactly, above it
+    the usual error is 0.8 percent.
+    """
+    return sales.groupBy("transaction_date", "store_id").agg(F.theta_sketch_agg("customer_id", 14).alias("customers"))
+
+
+def month_customer_overlap(sketches: DataFrame) -> DataFrame:
+    """Per pair of months: estimated distinct customers of each, of both and of either, from ``customer_sketches``.
+
+    Each month also stands with itself.  The sketches are merged by month first,
+    so pairs are formed from one row per month.
+    """
+    months = sketches.groupBy(month_key("transaction_date").alias("month")).agg(F.theta_union_agg("customers", 14).alias("customers"))
+    every = months.select(F.collect_list(F.struct("month", "customers"))).scalar()
+    pairs = months.select("month", "customers", F.explode(every).alias("b")).where("b.month >= month")
+    count = lambda sketch: F.theta_sketch_estimate(sketch)
+    a, b = F.col("customers"), F.col("b.customers")
+    return pairs.select(
+        F.col("month").alias("month_a"),
+        F.col("b.month").alias("month_b"),
+        count(a).alias("customers_a"),
+        count(b).alias("customers_b"),
+        count(F.theta_intersection(a, b)).alias("customers_both"),
+        count(F.theta_union(a, b, 14)).alias("customers_either"),
+    )

@@ -76,14 +76,16 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- customers
 
-def clean_customers(customers: DataFrame) -> DataFrame:
+def clean_customers(customers: DataFrame, ages: DataFrame | None = None) -> DataFrame:
     """One row per customer id with tidy names and places, an imputed age and a typed sign-up date.
 
     A null age takes the whole-number mean of every raw row's age (repeats and
     null-id rows included), or 35 when there is none or it rounds to 0; odd
     ages such as -1 or 200 are kept.  Gender and city default to ``Unknown``,
     state (upper-cased) to ``NA``; names stay null when null.  A sign-up date
-    that is not a real ``yyyy-MM-dd`` day becomes null and the row stays.
+    that is not a real ``yyyy-MM-dd`` day becomes null and the row stays.  The
+    mean is taken over ``ages`` instead, where ``customers`` are only some of
+    the raw rows.
     """
     extras = _extras(customers, CUSTOMERS)
     kept = first_per_key(
@@ -92,7 +94,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
         order_by=_raw_columns(CUSTOMERS)[1:],
     )
     # The mean is a scalar over all raw rows, so fill after choosing the row.
-    filled = impute_mean(kept, "age", DEFAULT_AGE, over=customers)
+    filled = impute_mean(kept, "age", DEFAULT_AGE, over=customers if ages is None else ages)
     return filled.select(
         "customer_id",
         title_case("first_name").alias("first_name"),

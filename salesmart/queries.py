@@ -28,17 +28,11 @@ from salesmart.operators.defaults import impute_mean as impute
 from salesmart.operators.keys import require_keys as require
 from salesmart.operators.keys import splittable_key
 from salesmart.plans import audits, gold, insights, layers, reports, silver
+from salesmart.plans.clean_sales import CleanSales, DailySummary
 from salesmart.sources.raw import RawTables
 from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.tables import TableStore, read_table, stamp_load, work_root, write_table
-from salesmart.streaming.feed import (
-    DailySummaryStream,
-    SilverUpsertTable,
-    land_feed,
-    read_feed,
-    run_daily_summary_stream,
-    run_silver_upsert_stream,
-)
+from salesmart.streaming.feed import land_feed, read_feed, run_daily_summary_stream, run_silver_upsert_stream
 
 RAW_SALE_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -64,7 +58,7 @@ class Model:
         return cls(raw, p, c, s, t, gold.sales_enriched(t, p, c, s))
 
     def summary(self, name: str) -> DataFrame:
-        """One gold table; only the product ranking runs a job while it is built."""
+        """One gold table."""
         build, source = {
             "sales_enriched": (lambda wide: wide, self.enriched),
             "daily_sales_summary": (gold.daily_summary, self.sales),
@@ -255,7 +249,8 @@ def report_monthly_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def report_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _report(spark, raw_dir, "top_products")
+    reports.register_views({"top_selling_products": gold.best_products(Model.load(spark, raw_dir).enriched)})
+    return reports.run_report(spark, "top_products")
 
 
 def report_top_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -366,6 +361,13 @@ def approx_daily_unique_customers(spark: SparkSession, raw_dir: str) -> DataFram
     return insights.approx_daily_unique_customers(silver_transactions(spark, raw_dir))
 
 
+def month_customer_overlap(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Store a customer sketch per day and store, then compare all months by the stored sketches alone."""
+    uri = f"{root or work_root(spark, 'sketches')}/daily_store_customers"
+    write_table(insights.customer_sketches(silver_transactions(spark, raw_dir)), uri)
+    return insights.month_customer_overlap(read_table(spark, uri))
+
+
 def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.approx_line_value_quantiles(silver_transactions(spark, raw_dir))
 
@@ -381,6 +383,11 @@ def unmatched_sales_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.unmatched_sales(m.sales, m.products, m.customers, m.stores)
 
 
+def unmatched_id_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = Model.load(spark, raw_dir)
+    return audits.suggest_ids(m.sales, m.products, m.customers, m.stores)
+
+
 def rejected_transactions(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Raw sale rows that cleaning drops, with reasons, written to a quarantine table and read back."""
     root = root or work_root(spark, "quarantine")
@@ -471,18 +478,14 @@ def transactions_stream_bronze(spark: SparkSession, raw_dir: str, root: str | No
 def silver_transactions_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Stream the sales feed into the upserted clean sales table; returns the table once caught up."""
     root = root or work_root(spark, "stream-silver")
-    table = SilverUpsertTable(f"{root}/silver/transactions")
-    run_silver_upsert_stream(
-        read_feed(spark, _feed_glob(raw_dir)), table, f"{root}/_checkpoints/silver"
-    ).awaitTermination()
+    table = CleanSales(f"{root}/silver/transactions")
+    run_silver_upsert_stream(read_feed(spark, _feed_glob(raw_dir)), table, f"{root}/_checkpoints/silver").awaitTermination()
     return table.read(spark)
 
 
 def daily_sales_stream(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Stream the sales feed into the continuously maintained daily summary; returns it once caught up."""
     root = root or work_root(spark, "stream-daily")
-    target = DailySummaryStream(f"{root}/gold")
-    run_daily_summary_stream(
-        read_feed(spark, _feed_glob(raw_dir)), target, f"{root}/_checkpoints/daily"
-    ).awaitTermination()
-    return target.read(spark)
+    sales, summary = CleanSales(f"{root}/silver/transactions"), DailySummary(f"{root}/gold/daily_sales_summary")
+    run_daily_summary_stream(read_feed(spark, _feed_glob(raw_dir)), sales, summary, f"{root}/_checkpoints/daily").awaitTermination()
+    return summary.read(spark)

@@ -1,19 +1,5 @@
 """Structured Streaming versions of the sales landing and cleaning jobs."""
 
-from salesmart.streaming.feed import (
-    DailySummaryStream,
-    SilverUpsertTable,
-    land_feed,
-    read_feed,
-    run_daily_summary_stream,
-    run_silver_upsert_stream,
-)
+from salesmart.streaming.feed import land_feed, read_feed, run_daily_summary_stream, run_silver_upsert_stream
 
-__all__ = [
-    "DailySummaryStream",
-    "SilverUpsertTable",
-    "land_feed",
-    "read_feed",
-    "run_daily_summary_stream",
-    "run_silver_upsert_stream",
-]
+__all__ = ["land_feed", "read_feed", "run_daily_summary_stream", "run_silver_upsert_stream"]

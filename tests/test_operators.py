@@ -98,7 +98,7 @@ def test_dense_rank_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, v decimal(18,2)")
     distinct = sorted({v for _, v in rows if v is not None}, reverse=True)
     expected = {k: (distinct.index(v) + 1 if v is not None else None) for k, v in rows}
-    got = {r.k: r.r for r in dense_rank_desc(df, "v", "r", buckets=16).collect()}
+    got = {r.k: r.r for r in dense_rank_desc(df, "v", "r").collect()}
     assert got == expected
 
 

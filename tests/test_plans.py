@@ -1,8 +1,11 @@
 """Plan checks: built-in expressions only, filters at the scan, no plan-time jobs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart import queries
+from salesmart.plans import gold
+from salesmart.sources.raw import RawTables
 
 _PLAN_CHECKED = [
     "silver_transactions",
@@ -34,14 +37,16 @@ def test_key_filters_reach_the_scan(spark, small_dir):
 
 
 def test_summaries_read_only_needed_columns(spark, small_dir):
-    plan = _plan(queries.daily_sales_summary(spark, small_dir))
-    assert "payment_method" not in plan.split("ReadSchema")[-1] or "sales_channel" not in plan
+    sales = RawTables.load(spark, small_dir).transactions
+    plan = gold.daily_summary(sales.select("transaction_id", "customer_id", "quantity", F.to_date("transaction_ts").alias("transaction_date"), F.col("total_amount").cast("decimal(18,2)").alias("total_amount"), "payment_method"))
+    scan = plan._jdf.queryExecution().sparkPlan().collectLeaves().head().schema().fieldNames()
+    assert set(scan) == {"transaction_id", "transaction_ts", "customer_id", "quantity", "total_amount"}
 
 
 def test_building_plans_runs_no_job(spark, small_dir):
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    for name in ("silver_customers", "sales_enriched", "customer_behavior_summary", "payment_method_mix"):
+    for name in ("silver_customers", "sales_enriched", "customer_behavior_summary", "payment_method_mix", "top_selling_products", "store_revenue_rank", "report_top_products"):
         getattr(queries, name)(spark, small_dir)
     assert len(tracker.getJobIdsForGroup(None)) == before
 

@@ -4,10 +4,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart import queries
 from salesmart.plans import layers
-from salesmart.sources.raw import RawTables, read_csv
+from salesmart.sources.raw import RawTables, lost_fields, read_csv
 from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.tables import TableStore, read_table, stamp_load, write_table
 
@@ -74,6 +75,41 @@ def test_csv_round_trip_of_the_feed(spark, small_dir, scratch):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
+def test_only_files_with_broken_records_are_read_whole(spark, scratch):
+    # Made-up export files: three plain ones and one with a line break inside quotes.
+    folder = os.path.join(scratch, "feed with space")
+    os.makedirs(folder)
+    schema = "id string, n int, note string"
+    for i in range(3):
+        with open(os.path.join(folder, f"{i}.csv"), "w") as f:
+            f.write("id,n,note\n" + "".join(f'"{i}-{n}",{n},"says ""{n}"""\n' for n in range(2000)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        plain = read_csv(spark, folder, StructType.fromDDL(schema))
+        assert plain.select(F.spark_partition_id()).distinct().count() > 3
+        assert plain.count() == 6000 and plain.where('note = concat(\'says "\', n, \'"\')').count() == 6000
+        with open(os.path.join(folder, "broken.csv"), "w") as f:
+            f.write('id,n,note\nx,1,"first line\nsecond, line"\ny,2,\n')
+        mixed = read_csv(spark, folder, StructType.fromDDL(schema))
+        assert mixed.count() == 6002 and mixed.where("id = 'x'").first().note == "first line\nsecond, line"
+        assert read_csv(spark, os.path.join(folder, "broken.csv"), StructType.fromDDL(schema)).count() == 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_lost_fields_are_listed_with_their_text(spark, scratch):
+    # Made-up export lines with unreadable numbers, a short line, special numbers and a line break.
+    path = os.path.join(scratch, "feed.csv")
+    lines = ["T1,3-,\"1,234.50\",card", "T2,1,NaN,", "T2,1,Infinity,", ",x,,cash", ",x,,cash", "T3,2", '"T4",1.5,7,"a\nb"']
+    with open(path, "w") as f:
+        f.write("id,quantity,total,tender\n" + "\n".join(lines) + "\n")
+    found = lost_fields(spark, path, StructType.fromDDL("id string, quantity int, total double, tender string"))
+    assert found.columns == ["id", "column_name", "field_text", "line_text"]
+    wanted = [("T1", "quantity", "3-", lines[0]), ("T1", "total", "1,234.50", lines[0]), (None, "quantity", "x", lines[3]), (None, "quantity", "x", lines[3]), ("T4", "quantity", "1.5", lines[6])]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_full_refresh_twice_gives_same_tables(spark, small_dir, scratch):
     store = TableStore(os.path.join(scratch, "lake"))
     raw = RawTables.load(spark, small_dir)
