@@ -28,9 +28,11 @@ from salesmart.sources.tables import materialize
 #: Least similarity in per cent, words in a shingle.
 PERCENT, WORDS = 75, 5
 #: Shingle frequencies are estimated in so many counters; they only set the order, never the result.
-SLOT_BITS, PIECES = 18, 16
+SLOT_BITS, PIECES = 20, 16
 #: Counters of the suffix bound.
 BINS = 64
+#: Shingles in one part of the search for shared ones, and most bits of the filter that this makes.
+PART_SHINGLES, SHARED_BITS = 1 << 20, 28
 #: Bits of the filter that keeps texts without a candidate partner out of the shuffle.
 FILTER_BITS = 1 << 23
 
@@ -51,7 +53,8 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     known = rows.where("id IS NOT NULL AND n > 0").groupBy("key")
     sets = materialize(known.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bins").alias("bins")), "sets")
 
-    shared = _shared_prefixes(docs, _frequencies(scanned))
+    size = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shared = _shared_prefixes(docs, _frequencies(scanned), size * (100 - PERCENT) // 100)
     stars = materialize(shared.where("key != center").select(F.col("center").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
     links = _verified(stars, sets, docs)
     groups = components(links)
@@ -129,30 +132,85 @@ def _frequencies(scanned: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(total[i] for i in sorted(total)), np.uint32)
 
 
-def _shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def _prefixes(texts: pa.Array, counts: np.ndarray, seen: set[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(hash of the set, its size, its prefix of rare shingles) of each text whose set is not in ``seen``."""
+    for _, sets in _sets(texts):
+        for s in sets:
+            key = _key(s)
+            if len(s) and key not in seen:
+                seen.add(key)
+                rare_first = np.argsort(counts[_slots(s)], kind="stable")
+                yield key, len(s), s[rare_first[: len(s) - (PERCENT * len(s) + 99) // 100 + 1]]
+
+
+def _shared_filter(docs: DataFrame, counts: np.ndarray, size: int) -> np.ndarray:
+    """A bit for each range of shingle hashes, set if two texts may share a prefix shingle in it.
+
+    Most shingles are in one text only.  Here each costs four bytes in a
+    shuffle, so that only the others need to be joined.  Shingles are dealt out
+    by their first bits, and each task names one at most twice, so no part grows
+    with a shingle's texts.  ``size`` is about the number of prefix shingles.
+    """
+    part_bits = max(4, int(size // PART_SHINGLES).bit_length())
+    bits = min(SHARED_BITS, max(part_bits + 3, int(2 * size).bit_length()))
+
+    def parts(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(tokens))
+        found = found[np.concatenate((np.ones(min(2, len(found)), bool), found[2:] != found[:-2]))]
+        part = found >> np.uint64(64 - part_bits)
+        cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1, dtype=np.uint64))
+        rest = (found << np.uint64(part_bits) >> np.uint64(32)).astype(np.uint32)
+        rows = [(i, rest[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "rest"])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, tokens, held = set(), [], 0
+        for batch in batches:
+            for _, _, prefix in _prefixes(batch.column(1), counts, seen):
+                tokens.append(prefix)
+                held += len(prefix)
+                if held > 4 * PART_SHINGLES:
+                    yield parts(tokens)
+                    tokens, held = [], 0
+        if tokens:
+            yield parts(tokens)
+
+    def repeated(group: pa.Table) -> pa.Table:
+        rest = np.sort(np.frombuffer(b"".join(group.column("rest").to_pylist()), np.uint32))
+        twice = rest[1:][rest[1:] == rest[:-1]]
+        marks = np.zeros(1 << (bits - part_bits), bool)
+        marks[twice >> np.uint32(32 - (bits - part_bits))] = True
+        return pa.table({"part": group.column("part").slice(0, 1), "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+    found = docs.where("id IS NOT NULL").mapInArrow(listed, "part int, rest binary")
+    marks = np.zeros((1 << part_bits, 1 << (bits - part_bits - 3)), np.uint8)
+    for r in found.groupBy("part").applyInArrow(repeated, "part int, marks binary").toLocalIterator():
+        marks[r.part] = np.frombuffer(r.marks, np.uint8)
+    return marks.ravel()
+
+
+def _shared_prefixes(docs: DataFrame, counts: np.ndarray, size: int) -> DataFrame:
     """Prefix shingles of at least two different sets: token, key, n, pos and the set that is its center."""
+    marks = docs.sparkSession.sparkContext.broadcast(_shared_filter(docs, counts, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, table = set(), marks.value
+        shift = np.uint64(64 - (len(table) * 8 - 1).bit_length())
         for batch in batches:
-            for row, sets in _sets(batch.column(1)):
-                tokens, keys, sizes = [], [], []
-                for s in sets:
-                    key = _key(s)
-                    if not len(s) or key in seen:
-                        continue
-                    seen.add(key)
-                    rare_first = np.argsort(counts[_slots(s)], kind="stable")
-                    tokens.append(s[rare_first[: len(s) - (PERCENT * len(s) + 99) // 100 + 1]])
-                    keys.append(key)
-                    sizes.append(len(s))
-                if tokens:
-                    each = [len(t) for t in tokens]
-                    pos = np.concatenate([np.arange(n, dtype=np.int32) for n in each])
-                    arrays = np.concatenate(tokens).view(np.int64), np.repeat(np.array(keys, np.int64), each), np.repeat(np.array(sizes, np.int32), each), pos
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["token", "key", "n", "pos"])
-
-    found = docs.where("id IS NOT NULL").mapInArrow(prefixes, "token long, key long, n int, pos int")
+            tokens, keys, sizes, places = [], [], [], []
+            for key, n, prefix in _prefixes(batch.column(1), counts, seen):
+                at = prefix >> shift
+                place = np.flatnonzero(table[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1)
+                tokens.append(prefix[place])
+                places.append(place.astype(np.int32))
+                keys.append(key)
+                sizes.append(n)
+            if tokens:
+                each = [len(t) for t in tokens]
+                arrays = np.concatenate(tokens).view(np.int64), np.repeat(np.array(keys, np.int64), each), np.repeat(np.array(sizes, np.int32), each), np.concatenate(places)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["token", "key", "n", "pos"])
+
+    found = materialize(docs.where("id IS NOT NULL").mapInArrow(prefixes, "token long, key long, n int, pos int"), "prefixes")
     common = found.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
     shared = materialize(found.join(materialize(common, "tokens"), "token"), "prefixes")
     # Copies differ from each other more than from their original, whose shingles are all shared.
