@@ -45,6 +45,8 @@ def test_jaccard_groups_match_brute_force(spark):
         for _ in range(random.integers(0, 4)):
             text[random.integers(len(text))] = f"new{i}"
         rows.append((100 + i, " ".join(text)))
+    # Many texts that share a long passage but are not alike.
+    rows += [(300 + i, " ".join(base[0][:40] + [f"own{i}.{n}" for n in range(30)])) for i in range(80)]
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in rows}
     parent = {i: i for i in sets}
 
