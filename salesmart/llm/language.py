@@ -12,37 +12,39 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.sources.tables import materialize
+
 #: Text that is learned from each language at most, in bytes, and the part taken from one document.
 DICTIONARY_BYTES, PART_BYTES = 48_000, 1_500
 #: Bytes of a compressed block; least saving over the second-best language, as a share of the best size.
 BLOCK_BYTES, MARGIN = 4_096, 0.002
-#: Languages with text to learn from, at most: each costs one compression of every text.
-LANGUAGES = 200
 ADDED = StructType().add("lang_pred", "string").add("score", "double").add("reliable", "boolean").fields
 
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary of lower-cased text for each language, most frequent first, from a bounded sample of the labelled rows.
 
-    The sample holds ``DICTIONARY_BYTES`` of each of the ``LANGUAGES`` most
-    frequent languages, from documents in the order of a hash of their text.
-    Rows with a null language or without a letter are left out.
+    The sample holds ``DICTIONARY_BYTES`` of each language, from its different
+    texts in the order of a hash, so copies of a text count once.  Rows with a
+    null language or without a letter are left out.  Every text to identify is
+    later compressed once for each language.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     start = F.substring(F.col(text), 1, PART_BYTES)
     rows = known.select(F.col(lang).alias("lang"), start.alias("part"), F.xxhash64(text).alias("place"))
-    most = 2 * DICTIONARY_BYTES // PART_BYTES
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    found = {}
-    for name, n in counts:
-        near = rows.where((F.col("lang") == name) & (F.pmod("place", F.lit(1_000_003)) <= 4 * most * 1_000_003 // n))
-        taken = near.orderBy("place", "part").limit(most).collect()
-        found[name] = "\n".join(r.part for r in taken).lower().encode("utf-8", "replace")[:DICTIONARY_BYTES]
-    return found
+    # Texts are chosen by their hashes alone, for all languages at once; only the chosen ones are then fetched.
+    texts = materialize(rows.groupBy("lang", "place").agg(F.count("*").alias("n")), "texts")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    first = texts.withColumn("turn", turn).where(F.col("turn") <= 2 * DICTIONARY_BYTES // PART_BYTES)
+    chosen = materialize(first.select("lang", "place"), "texts")
+    parts: dict[str, list[str]] = {r.lang: [] for r in texts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").collect()}
+    for r in rows.join(chosen, ["lang", "place"]).groupBy("lang", "place").agg(F.min("part").alias("part")).orderBy("lang", "place").collect():
+        parts[r.lang].append(r.part)
+    return {name: "\n".join(found).lower().encode("utf-8", "replace")[:DICTIONARY_BYTES] for name, found in parts.items()}
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:

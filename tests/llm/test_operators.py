@@ -195,6 +195,16 @@ def test_toxicity_orders_severity(spark):
     assert not toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled.limit(0))).where("toxic").count()
 
 
+def test_every_language_is_learned_also_from_copies(spark):
+    # Made-up languages: one has copies of a single text only, 205 have one text each.
+    copied = "zu bla fo wem kro dit sann ul mipp"
+    rows = [(copied, "copied")] * 3000 + [(f"word{i} tok{i * 7} " * 5, f"l{i}") for i in range(205)] + [("no language", None), ("123", "digits")]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(learned) == 206 and all(learned.values()) and next(iter(learned)) == "copied"
+    assert language.identify_language(spark.createDataFrame([(copied + " ul fo",)], "text string"), learned).first().lang_pred == "copied"
+    assert language.learn_dictionaries(spark.createDataFrame([], "text string, lang string")) == {}
+
+
 def test_language_by_compression(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held = F.pmod("doc_id", F.lit(3)) == 0
