@@ -56,13 +56,17 @@ def line_total(quantity: Column, unit_price: Column, discount: Column, total: Co
     decimals up to ``FACTOR``, all already defaulted; ``total`` is the raw
     double.  A total too large for the result is an error.
     """
+    supplied_ok = F.coalesce(finite_or_null(total) > F.lit(0.0), F.lit(False))
+    return F.when(supplied_ok, to_decimal(total, MONEY)).otherwise(computed_total(quantity, unit_price, discount))
+
+
+def computed_total(quantity: Column, unit_price: Column, discount: Column) -> Column:
+    """``quantity * unit_price * (1 - discount)`` for an int and two four-place decimals, exact, rounded half up to two places."""
     # Whole ten-thousandths, so that no digit is cut off: 10,000 x 10,000 of them make one, a million make a cent.
     price = (unit_price * F.lit(10_000)).cast("decimal(18,0)")
     paid = (F.lit(10_000) - discount * F.lit(10_000)).cast("decimal(19,0)")
     cents = _half_up_quotient((quantity.cast("decimal(10,0)") * price).cast("decimal(28,0)") * paid, F.lit(1_000_000).cast("decimal(7,0)"))
-    rebuilt = (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
-    supplied_ok = F.coalesce(finite_or_null(total) > F.lit(0.0), F.lit(False))
-    return F.when(supplied_ok, to_decimal(total, MONEY)).otherwise(rebuilt)
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def _sign(col: Column) -> Column:

@@ -27,11 +27,11 @@ from salesmart.operators.defaults import fill_defaults as fill
 from salesmart.operators.defaults import impute_mean as impute
 from salesmart.operators.keys import require_keys as require
 from salesmart.operators.keys import splittable_key
-from salesmart.plans import audits, gold, insights, layers, reports, silver
+from salesmart.plans import audits, export, gold, insights, layers, reports, silver
 from salesmart.plans.clean_sales import CleanSales, DailySummary
 from salesmart.sources.raw import RawTables
 from salesmart.sources.schemas import TRANSACTIONS
-from salesmart.sources.tables import TableStore, read_table, stamp_load, work_root, write_table
+from salesmart.sources.tables import TableStore, materialize, read_table, stamp_load, work_root, write_table
 from salesmart.streaming.feed import land_feed, read_feed, run_daily_summary_stream, run_silver_upsert_stream
 
 RAW_SALE_COLUMNS = [f.name for f in TRANSACTIONS.fields]
@@ -265,6 +265,22 @@ def report_store_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _report(spark, raw_dir, "store_performance")
 
 
+def reports_export(spark: SparkSession, raw_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the six reports as CSV files; returns their records as read back."""
+    m = Model.load(spark, raw_dir)
+    wide = materialize(m.enriched, "wide-sales")
+    tables = {
+        "sales_enriched": wide,
+        "daily_sales_summary": gold.daily_summary(wide),
+        "monthly_revenue_summary": gold.monthly_revenue(wide),
+        "top_selling_products": gold.best_products(wide),
+        "customer_behavior_summary": gold.customer_behavior(wide, m.customers),
+        "store_sales_summary": gold.store_performance(wide),
+    }
+    reports.register_views(tables)
+    return export.read_records(spark, export.export_reports(spark, folder or work_root(spark, "reports")))
+
+
 def summary_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.summary_preview(Model.load(spark, raw_dir).unranked_summaries())
 
