@@ -27,7 +27,7 @@ from salesmart.operators.defaults import fill_defaults as fill
 from salesmart.operators.defaults import impute_mean as impute
 from salesmart.operators.keys import require_keys as require
 from salesmart.operators.keys import splittable_key
-from salesmart.plans import audits, export, gold, insights, layers, reports, silver
+from salesmart.plans import audits, export, forecasts, gold, insights, layers, reports, silver
 from salesmart.plans.clean_sales import CleanSales, DailySummary
 from salesmart.sources.raw import RawTables
 from salesmart.sources.schemas import TRANSACTIONS
@@ -394,6 +394,14 @@ def raw_data_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.column_profile(_raw(spark, raw_dir).as_dict())
 
 
+def store_orders_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecasts.store_orders_forecast(Model.load(spark, raw_dir).sales)
+
+
+def customer_return_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecasts.customer_return_forecast(Model.load(spark, raw_dir).sales)
+
+
 def unmatched_sales_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = Model.load(spark, raw_dir)
     return audits.unmatched_sales(m.sales, m.products, m.customers, m.stores)
