@@ -18,6 +18,9 @@ from salesmart.sources.tables import materialize, work_root
 #: A word for sizes: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Compressed bytes of an archive that one task reads.
+READ_BYTES = 4 << 20
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -136,8 +139,10 @@ def warc_round_trip(spark: SparkSession, folder: str, least: int = 1000) -> Data
     records = pages.join(copies, "digest", "left").withColumn("refers_to", F.expr("IF(id < response, response, NULL)"))
     root = work_root(spark, "warc")
     index = materialize(warc.write_bundles(records, f"{root}/bundles"), "warc")
-    frames = warc.bundle_frames(index.select("bundle").distinct())
-    found = warc.read_frames(frames.repartition(F.col("bundle"), F.col("frame_offset")))
+    frames = materialize(warc.bundle_frames(index.select("bundle").distinct()), "warc")
+    size = frames.agg(F.coalesce(F.sum("frame_bytes"), F.lit(0))).first()[0]
+    # The list of frames is short, so Spark would read the whole archive in one task without a number.
+    found = warc.read_frames(frames.repartition(1 + size // READ_BYTES, "bundle", "frame_offset"))
     own = F.col("payload").isNotNull()
     return found.select(
         F.col("id").alias("page_id"),
