@@ -23,12 +23,13 @@ def unmatched_ids(sales: DataFrame, products: DataFrame, customers: DataFrame, s
 
     An id is unmatched when no clean row has an exactly equal one, so lower-case
     or padded ids count as unmatched.  Sales are summed up by id first, so an id
-    with very many sales meets the other table as one row.
+    with very many sales meets the other table as one row.  Both sides are then
+    dealt out by id, so a merge join moves neither again nor sends one to the driver.
     """
     parts = []
     for name, key, known in (("product", "product_id", products), ("customer", "customer_id", customers), ("store", "store_id", stores)):
         sold = sales.groupBy(key).agg(F.count("*").alias("sales_count"), money_sum("total_amount").alias("revenue"))
-        missing = sold.join(known.select(key), key, "left_anti")
+        missing = sold.join(known.select(key).hint("merge"), key, "left_anti")
         parts.append(missing.select(F.lit(name).alias("dimension"), F.col(key).alias("unmatched_id"), "sales_count", "revenue"))
     return parts
 
@@ -59,16 +60,17 @@ def suggest_ids(sales: DataFrame, products: DataFrame, customers: DataFrame, sto
     An edit adds, leaves out or replaces one character.  Two ids are one edit
     apart if one is the other without a character, or if both are equal without
     the character at the same place.  So both sides list their ids with each
-    character left out, and an ordinary equi-join finds all neighbours.
+    character left out, and an ordinary equi-join finds all neighbours.  Spark
+    takes these lists for as small as the ids, so it is told not to broadcast them.
     """
     parts = []
     known = (products.select("product_id"), customers.select("customer_id"), stores.select("store_id"))
     for missing, ids in zip(unmatched_ids(sales, products, customers, stores), known):
         left = _with_gaps(missing.select("unmatched_id"), whole="known longer", shorter="known shorter")
         right = _with_gaps(ids.toDF("known_id"), whole="known shorter", shorter="known longer")
-        near = left.join(right, ["form", "text"]).select("unmatched_id", "known_id").distinct()
+        near = left.join(right.hint("merge"), ["form", "text"]).select("unmatched_id", "known_id").distinct()
         near = near.groupBy("unmatched_id").agg(F.count("*").alias("near_ids"), F.min("known_id").alias("first_id"))
-        parts.append(missing.join(near, "unmatched_id", "left"))
+        parts.append(missing.join(near.hint("merge"), "unmatched_id", "left"))
     only = F.when(F.col("near_ids") == 1, F.col("first_id"))
     return _union(parts).select("dimension", "unmatched_id", "sales_count", "revenue", F.coalesce("near_ids", F.lit(0)).alias("near_ids"), only.alias("suggested_id"))
 

@@ -39,3 +39,11 @@ def test_near_ids_match_brute_force(spark):
         near = [k for k in known if one_edit(k, r.unmatched_id)]
         assert (r.near_ids, r.suggested_id) == (len(near), near[0] if len(near) == 1 else None), r
         assert r.sales_count == (2 if r.unmatched_id in sold[:3] else 1)
+
+
+def test_near_ids_are_found_without_a_broadcast(spark):
+    # Each id is listed some twenty times, so ids that pass as a small table are not small once listed.
+    ids = spark.range(20).selectExpr("concat('P', id) AS product_id", "concat('C', id) AS customer_id", "concat('S', id) AS store_id", "CAST(id AS decimal(18,2)) AS total_amount")
+    found = audits.suggest_ids(ids, *(ids.where("total_amount > 9").select(key).distinct() for key in ("product_id", "customer_id", "store_id")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("near_ids > 0").count() == 30
