@@ -61,7 +61,9 @@ def test_daily_summary_is_in_date_order(spark, small_dir):
     assert days == sorted(days) and len(days) > 300
 
 
-def test_a_customer_with_very_many_sales_is_split(spark, mid_dir):
+@pytest.fixture()
+def small_partitions(spark):
+    """Settings under which a customer with many sales of a small sample counts as skewed."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -71,12 +73,27 @@ def test_a_customer_with_very_many_sales_is_split(spark, mid_dir):
         "spark.sql.shuffle.partitions": "32",
     }
     before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        wide = queries.sales_enriched(spark, mid_dir)
-        wide.collect()
-        assert "skew=true" in _plan(wide)
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_customer_with_very_many_sales_is_split(spark, mid_dir, small_partitions):
+    wide = queries.sales_enriched(spark, mid_dir)
+    wide.collect()
+    assert "skew=true" in _plan(wide)
+
+
+def test_the_export_splits_a_customer_with_very_many_sales(spark, mid_dir, small_partitions, monkeypatch):
+    stored = []
+
+    def keep(df, purpose):
+        df.collect()
+        stored.append(_plan(df))
+        return df.limit(0)
+
+    monkeypatch.setattr(queries, "materialize", keep)
+    queries.reports_export(spark, mid_dir)
+    assert len(stored) == 1 and "skew=true" in stored[0]
