@@ -11,21 +11,22 @@ walk, so texts of about equal length mostly compare the same places.
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StringType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from salesmart.llm.components import components
 from salesmart.llm.words import mix
 from salesmart.sources.tables import materialize
 
 #: Places in a fingerprint, each two hexadecimal digits; characters noted at a place.
 SLOTS, NOTED = 64, 4
-#: Slots in a band: texts with one whole band in common are compared.
-BAND = 8
 #: Characters that are walked at once.
 BLOCK_CHARS = 8 << 20
 _PERIOD = 4096
@@ -116,6 +117,46 @@ def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return rest.select("*", docs[text].cast("string").alias("text to walk")).mapInArrow(add, StructType([*rest.schema.fields, StructField(name, StringType())]))
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Replace the column ``text`` by its ``fingerprint`` and ``packed``, the compressed text, which takes less room in a shuffle."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = batch.columns[-1].to_pylist()
+            # The length goes first, since unpacking needs it.
+            packed = [len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in map(str.encode, texts)]
+            added = pa.array(fingerprints(texts), pa.string()), pa.array(packed, pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], [*batch.schema.names[:-1], "fingerprint", "packed"])
+
+    rest = docs.drop("text")
+    added = StructField("fingerprint", StringType()), StructField("packed", BinaryType())
+    return docs.select(*rest.columns, "text").mapInArrow(pack, StructType([*rest.schema.fields, *added]))
+
+
+def edit_packed(rows: DataFrame) -> DataFrame:
+    """Replace ``packed`` and ``next_packed`` by digest and fingerprint of the edited text.
+
+    That is the text with its last quarter replaced by the beginning of the next one.
+    """
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        text = lambda packed: codec.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True).decode()
+        for batch in batches:
+            edited = []
+            for own, following in zip(*(map(text, c.to_pylist()) for c in batch.columns[-2:])):
+                quarter = len(own) // 4
+                edited.append(own[: len(own) - quarter] + following[:quarter])
+            digests = [hashlib.sha256(t.encode()).hexdigest() for t in edited]
+            added = pa.array(digests, pa.string()), pa.array(fingerprints(edited), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *added], [*batch.schema.names[:-2], "edited_sha256", "edited_fingerprint"])
+
+    rest = rows.drop("packed", "next_packed")
+    added = StructField("edited_sha256", StringType()), StructField("edited_fingerprint", StringType())
+    return rows.select(*rest.columns, "packed", "next_packed").mapInArrow(edit, StructType([*rest.schema.fields, *added]))
+
+
 def column_likeness(a: Column, b: Column) -> Column:
     """``likeness`` of two fingerprint columns."""
     same = F.size(F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.substr(a, 2 * i + 1, F.lit(2)) == F.substr(b, 2 * i + 1, F.lit(2))))
@@ -123,19 +164,62 @@ def column_likeness(a: Column, b: Column) -> Column:
 
 
 def match_bands(prints: DataFrame, id: str = "doc_id", fingerprint: str = "fingerprint", least: float = 0.75) -> DataFrame:
-    """(id, match, likeness): the best match of a fingerprint among the first texts of its bands.
+    """(id, match, likeness): the first row of each other row's group of near copies.
+
+    Two rows link when their likeness is at least ``least``; a group is all that
+    links reach, and match is its smallest id.  ``likeness`` compares the row
+    with that one, so it may be lower where others lie between them.
 
-    Every ``BAND`` neighbouring slots form a band.  In each band, a text is
-    compared with the smallest id that holds the same band, so a group of
-    copies of any size costs one comparison for each text and band.  Empty
-    texts and rows without an id match nothing.
+    No link is missed: fingerprints that differ in at most n places agree in one
+    of n + 1 bands of neighbouring places.  Large groups are not expanded into
+    all their pairs.  Equal fingerprints count as one, each band first links its
+    fingerprints to one of them, and only those still in different groups are
+    then compared with each other.  Empty texts and rows without an id match nothing.
     """
     rows = prints.where(F.col(id).isNotNull() & (F.col(fingerprint) != "")).select(F.col(id).alias("id"), F.col(fingerprint).alias("own"))
-    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(SLOTS // BAND - 1)), lambda i: F.substr(F.col("own"), 2 * BAND * i + 1, F.lit(2 * BAND))))
-    bands = rows.select("id", band.alias("number", "band")).select("id", F.xxhash64("number", "band").alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("band", "first")
-    pairs = materialize(bands.join(materialize(firsts, "bands"), "band").where("id != first").select("id", "first").distinct(), "bands")
-    both = pairs.join(rows, "id").join(rows.select(F.col("id").alias("first"), F.col("own").alias("other")), "first")
-    near = both.select("id", "first", column_likeness(F.col("own"), F.col("other")).alias("likeness")).where(F.col("likeness") >= least)
-    best = near.groupBy("id").agg(F.min(F.struct(-F.col("likeness"), F.col("first"))).alias("best"))
-    return best.select(F.col("id").alias(id), F.col("best.first").alias("match"), (-F.col("best.col1")).alias("likeness"))
+    firsts = materialize(rows.groupBy("own").agg(F.min("id").alias("first")), "prints")
+    apart = min(SLOTS - 1, SLOTS - math.ceil(least * SLOTS))
+    cuts = [SLOTS * i // (apart + 1) for i in range(apart + 2)]
+    band = F.explode(F.array(*[F.xxhash64(F.lit(a), F.substring("own", 2 * a + 1, 2 * (b - a))) for a, b in zip(cuts, cuts[1:])]))
+    bands = firsts.select("first", band.alias("band"))
+    # Most bands are in one fingerprint only; only the others take their fingerprints along.
+    shared = materialize(bands.groupBy("band").count().where("count > 1").select("band"), "bands")
+    held = materialize(bands.join(shared, "band"), "bands").join(firsts.select("first", _words("own").alias("words")), "first")
+    held = materialize(held, "bands")
+
+    near = lambda a, b: _places_apart(F.col(a), F.col(b)) <= apart
+    centers = held.groupBy("band").agg(F.min(F.struct("first", "words")).alias("center"))
+    links = held.join(centers, "band").where((F.col("first") != F.col("center.first")) & near("words", "center.words"))
+    links = materialize(links.select("first", F.col("center.first").alias("other")).distinct(), "links")
+    groups = components(links)
+    labelled = held.join(groups, held["first"] == groups["node"], "left").select(held["*"], F.coalesce("component", "first").alias("group"))
+    labelled = materialize(labelled, "bands")
+    a, b = labelled.alias("a"), labelled.alias("b")
+    across = a.join(b, F.expr("a.band = b.band AND a.group < b.group") & near("a.words", "b.words"))
+    across = materialize(across.select(F.col("a.first"), F.col("b.first").alias("other")).distinct(), "links")
+    if not across.isEmpty():
+        groups = components(links.union(across))
+
+    heads = firsts.select(F.col("first").alias("component"), F.col("own").alias("head"))
+    groups = materialize(groups.join(heads, "component"), "groups")
+    found = rows.join(firsts, "own").join(groups, F.col("first") == F.col("node"), "left")
+    found = found.select("id", "own", F.coalesce("component", "first").alias("match"), F.coalesce("head", "own").alias("head")).where("match < id")
+    found = found.select("id", "match", column_likeness(F.col("own"), F.col("head")).alias("likeness"))
+    best = found.groupBy("id").agg(F.min(F.struct("match", (-F.col("likeness")).alias("unlike"))).alias("best"))
+    return best.select(F.col("id").alias(id), F.col("best.match").alias("match"), (-F.col("best.unlike")).alias("likeness"))
+
+
+def _words(fingerprint: str) -> Column:
+    """A fingerprint as signed 64-bit numbers, each of eight places."""
+    return F.array(*[F.conv(F.substring(fingerprint, i, 16), 16, -10).cast("long") for i in range(1, 2 * SLOTS, 16)])
+
+
+def _places_apart(a: Column, b: Column) -> Column:
+    """In how many places two fingerprints given by ``_words`` differ."""
+    count = F.lit(0)
+    for i in range(SLOTS // 8):
+        bits = a[i].bitwiseXOR(b[i])
+        for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        count = count + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return count

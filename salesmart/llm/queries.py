@@ -86,34 +86,35 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How well fingerprints tell an edited copy of each document from the document after it.
 
     The edited copy ends in the beginning of the next document instead of its
-    own last quarter.  match is the closest earlier document that shares a band.
+    own last quarter.  match is the first document of its
+    group of near copies, null for that one itself.
     A document without an id has no next one: it gets n_chars and fingerprint,
     and null in all other columns.
     """
     docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(fingerprints.add_fingerprints(docs), "doc_id", ["text", "fingerprint"])
-    size = F.char_length("text")
-    quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), size - quarter), F.substr("next.text", F.lit(1), quarter))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "fingerprint", F.col("next.fingerprint").alias("next"), edited.alias("edited"))
-    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    rows = materialize(fingerprints.add_fingerprints(rows, "edited", "edited_fingerprint").drop("edited"), "fingerprints")
+    size = F.char_length("text").cast("long").alias("n_chars")
+    # Whole texts travel to their neighbours, so each is packed before.
+    rows = with_next(fingerprints.pack_texts(docs.select("*", size)), "doc_id", ["packed", "fingerprint"], ids=docs)
+    rows = rows.select("doc_id", "n_chars", "fingerprint", F.col("next.fingerprint").alias("next"), "packed", F.col("next.packed").alias("next_packed"))
+    rows = materialize(fingerprints.edit_packed(rows), "fingerprints")
     near = lambda other: fingerprints.column_likeness(F.col("fingerprint"), F.col(other))
     matches = fingerprints.match_bands(rows).withColumnRenamed("likeness", "match_likeness")
     rows = rows.withColumns({"near_edited": near("edited_fingerprint"), "near_next": near("next")})
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "match", "match_likeness"]
-    unnumbered = fingerprints.add_fingerprints(docs.where("doc_id IS NULL")).select("doc_id", size.cast("long").alias("n_chars"), "fingerprint")
-    return rows.join(matches, "doc_id", "left").select(columns).unionByName(unnumbered, allowMissingColumns=True)
+    found = rows.join(matches, "doc_id", "left").select(columns)
+    unnumbered = fingerprints.add_fingerprints(docs.where("doc_id IS NULL").select("*", size)).select("doc_id", "n_chars", "fingerprint")
+    return found.unionByName(unnumbered, allowMissingColumns=True)
 
 
-def with_next(rows: DataFrame, id: str, columns: list[str], width: int = 1000) -> DataFrame:
+def with_next(rows: DataFrame, id: str, columns: list[str], width: int = 1000, ids: DataFrame | None = None) -> DataFrame:
     """Add ``next``, the given columns of the row with the next higher whole-number id; the last row's next is the first.
 
     Rows are ordered within ranges of ``width`` ids, and each range also gets
     the first row of the one after it, so only the ranges are ordered as a whole.
+    ``ids`` may give the same ids without the work that made ``rows``.
     """
     own = F.floor(F.col(id) / width).cast("long")
-    heads = rows.select(F.col(id).alias("head"), own.alias("range")).groupBy("range").agg(F.min("head").alias("head"))
+    heads = (rows if ids is None else ids).select(F.col(id).alias("head"), own.alias("range")).groupBy("range").agg(F.min("head").alias("head"))
     order = W.orderBy("range")
     whole = order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     before = F.coalesce(F.lag("range").over(order), F.last("range").over(whole))

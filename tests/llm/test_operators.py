@@ -111,6 +111,23 @@ def test_fingerprints_follow_edits(spark):
     assert {(r.doc_id, r.match) for r in matches.collect()} == {(21, 20), (22, 20)}
 
 
+def test_no_near_fingerprint_is_missed(spark):
+    random = np.random.default_rng(8)
+    prints = random.integers(0, 256, (12, 64))
+    for own in prints[:6].copy():  # copies with up to 20 changed places, also spread over all of them
+        for n in (1, 7, 15, 16, 17, 20):
+            changed = own.copy()
+            changed[random.permutation(64)[:n] if n != 16 else np.arange(0, 64, 4)] ^= random.integers(1, 256, n)
+            prints = np.vstack((prints, changed, changed))
+    rows = [(i, bytes(p.tolist()).hex()) for i, p in enumerate(prints[random.permutation(len(prints))])]
+    found = fingerprints.match_bands(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    group = {i: i for i, _ in rows}
+    for _ in rows:  # every row takes the smallest group among the rows near it, until nothing changes
+        group = {i: min(group[k] for k, other in rows if fingerprints.likeness(own, other) >= 0.75) for i, own in rows}
+    expected = {(i, group[i], fingerprints.likeness(own, rows[group[i]][1])) for i, own in rows if group[i] != i}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_documents_without_id_keep_their_fingerprint(spark, scratch):
     rows = [(1, PROSE), (2, "another short text"), (None, PROSE), (None, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
