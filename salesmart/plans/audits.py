@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import MONEY, finite_or_null, money_sum
 from salesmart.plans.silver import SALE_KEYS, finish_sales, kept_sale_rows, sale_checks
 from salesmart.sources.schemas import TRANSACTIONS
+from salesmart.sources.tables import materialize
 
 RAW_SALE_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -99,7 +100,8 @@ def rejected_sales(transactions: DataFrame) -> DataFrame:
     occurrence).  Duplicates are the valid rows minus the kept rows as a
     multiset (``exceptAll``): each group of identical rows is counted once by a
     partial aggregate and only the surplus copies are emitted, so a heavily
-    repeated id never gathers in one place.  Clean rows plus rejected rows
+    repeated id never gathers in one place.  Only rows whose id comes more than
+    once take part in this; they are stored first.  Clean rows plus rejected rows
     equal the raw rows.
     """
     checked = sale_checks(transactions)
@@ -112,8 +114,9 @@ def rejected_sales(transactions: DataFrame) -> DataFrame:
     flagged = checked.withColumn("reason", reason)
     invalid = flagged.where(F.col("reason").isNotNull()).select(*RAW_SALE_COLUMNS, "reason")
     valid = flagged.where(F.col("reason").isNull()).select(*RAW_SALE_COLUMNS)
-    kept = kept_sale_rows(transactions.select(*RAW_SALE_COLUMNS)).select(*RAW_SALE_COLUMNS)
-    duplicates = valid.exceptAll(kept).withColumn("reason", F.lit("duplicate"))
+    repeated = materialize(valid.groupBy("transaction_id").count().where("count > 1").select("transaction_id"), "repeated-ids")
+    copies = materialize(valid.join(repeated, "transaction_id", "left_semi").select(*RAW_SALE_COLUMNS), "repeated-sales")
+    duplicates = copies.exceptAll(kept_sale_rows(copies).select(*RAW_SALE_COLUMNS)).withColumn("reason", F.lit("duplicate"))
     return invalid.unionByName(duplicates)
 
 

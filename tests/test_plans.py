@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import queries
-from salesmart.plans import gold
+from salesmart.plans import audits, gold
 from salesmart.sources.raw import RawTables
+from salesmart.sources.schemas import TRANSACTIONS
 
 _PLAN_CHECKED = [
     "silver_transactions",
@@ -61,6 +62,18 @@ def test_daily_summary_is_in_date_order(spark, small_dir):
     assert days == sorted(days) and len(days) > 300
 
 
+def test_rejecting_sales_compares_only_repeated_ids(spark):
+    sale = ("T1", "2024-03-01 10:00:00", "C1", "S1", "P1", 1, 2.0, 0.0, 2.0, "Cash", "Online")
+    other = ("T2", *sale[1:])
+    rows = [sale, other, other, ("T2", *sale[1:5], 3, *sale[6:]), ("T3", "never", *sale[2:]), ("T4", *sale[1:5], 0, *sale[6:])]
+    rejected = audits.rejected_sales(spark.createDataFrame(rows, TRANSACTIONS))
+    found = sorted((r.transaction_id, r.quantity, r.reason) for r in rejected.collect())
+    assert found == [("T2", 1, "duplicate"), ("T2", 3, "duplicate"), ("T3", 1, "bad_time"), ("T4", 0, "bad_quantity")]
+    # All sales are read for the invalid ones alone.
+    leaves = rejected._jdf.queryExecution().sparkPlan().collectLeaves().mkString("\n")
+    assert leaves.count("ExistingRDD") == 1
+
+
 @pytest.fixture()
 def small_partitions(spark):
     """Settings under which a customer with many sales of a small sample counts as skewed."""
