@@ -10,7 +10,7 @@ inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ class Model:
         t = silver.clean_transactions(raw.transactions)
         return cls(raw, p, c, s, t, gold.sales_enriched(t, p, c, s))
 
+    def with_stored_sales(self) -> "Model":
+        """The same tables over a stored copy of the clean sales, for results that read these several times."""
+        sales = materialize(self.sales, "clean-sales")
+        return replace(self, sales=sales, enriched=gold.sales_enriched(sales, self.products, self.customers, self.stores))
+
     def summary(self, name: str) -> DataFrame:
         """One gold table."""
         build, source = {
@@ -283,7 +288,7 @@ def reports_export(spark: SparkSession, raw_dir: str, folder: str | None = None)
 
 
 def summary_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.summary_preview(Model.load(spark, raw_dir).unranked_summaries())
+    return reports.summary_preview(Model.load(spark, raw_dir).with_stored_sales().unranked_summaries())
 
 
 # --------------------------------------------------------------- insights
@@ -428,7 +433,7 @@ def cleaning_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    m = Model.load(spark, raw_dir)
+    m = Model.load(spark, raw_dir).with_stored_sales()
     s = m.unranked_summaries() | {"sales_enriched": m.enriched}
     reports.register_views({"sales_enriched": m.enriched})
     trend = reports.run_report(spark, "category_trend")

@@ -62,6 +62,12 @@ def test_daily_summary_is_in_date_order(spark, small_dir):
     assert days == sorted(days) and len(days) > 300
 
 
+@pytest.mark.parametrize("name", ["summary_preview", "revenue_reconciliation"])
+def test_results_of_several_summaries_clean_the_sales_once(spark, small_dir, name):
+    files = getattr(queries, name)(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "transactions.parquet" in f]
+
+
 def test_rejecting_sales_compares_only_repeated_ids(spark):
     sale = ("T1", "2024-03-01 10:00:00", "C1", "S1", "P1", 1, 2.0, 0.0, 2.0, "Cash", "Online")
     other = ("T2", *sale[1:])
